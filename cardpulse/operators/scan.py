@@ -95,3 +95,30 @@ def running(
         *[joined[c] for c in out_cols],
         *[_combine(s.kind, F.col(f"_carry_{s.name}"), F.col(f"_in_{s.name}")).alias(s.name) for s in specs],
     )
+
+
+def positions(df: DataFrame, group: str, order: list[Column | str]) -> DataFrame:
+    """Add ``_pos``: the 0-based position of each row in its group under
+    ``order``, without putting a group into one task.
+
+    A global range-partitioned sort places rows; within a sort partition the
+    generated id counts rows, and a small table of per-(group, partition)
+    counts gives how many rows of the group earlier partitions hold.
+    """
+    ordered = df.orderBy(F.col(group), *order)
+    tagged = ordered.select(
+        "*",
+        F.spark_partition_id().alias("_pid"),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_row"),
+    )
+    spans = tagged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        F.col(group).alias("_g"), F.col("_pid").alias("_gp"), "_first",
+        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
+    )
+    joined = tagged.join(spans, on=[tagged[group].eqNullSafe(spans["_g"]), tagged["_pid"] == spans["_gp"]])
+    return joined.select(
+        *[tagged[c] for c in df.columns],
+        (F.col("_before") + F.col("_row") - F.col("_first")).alias("_pos"),
+    )

@@ -123,13 +123,16 @@ def checked_messages(raw: DataFrame) -> DataFrame:
         (F.col("key_reason").isNotNull(), F.col("key_reason")),
         (F.col("value_reason").isNotNull(), F.col("value_reason")),
     )
-    return staged.select(
-        *ENVELOPE_COLUMNS,
-        "readable", "missing_field", "key_reason", "value_reason",
+    # A second generator fixes the outcome once per message: filters on the
+    # reason then stay above it instead of re-evaluating every check.
+    outcome = F.struct(
+        *[F.col(c) for c in ENVELOPE_COLUMNS],
+        F.col("readable"), F.col("missing_field"), F.col("key_reason"), F.col("value_reason"),
         reason.alias("reason"),
-        *REQUIRED_FIELDS,
+        *[F.col(f) for f in REQUIRED_FIELDS],
         F.timestamp_millis(F.col("event_ms")).alias("event_ts"),
     )
+    return staged.select(F.inline(F.array(outcome)))
 
 
 def payload_parse_check(checked: DataFrame) -> DataFrame:

@@ -18,9 +18,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    A file with one row group is read by one task; parsing and validating its
+    messages would then run on one core. Large inputs have many splits and
+    are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_envelopes(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A topic stored as record envelopes (one row per Kafka record)."""
-    return spark.read.parquet(table_path(root, name)).select(*ENVELOPE_COLUMNS)
+    return spread(spark.read.parquet(table_path(root, name)).select(*ENVELOPE_COLUMNS))
 
 
 def tx_records(spark: SparkSession, root: str) -> DataFrame:
