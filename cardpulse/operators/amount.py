@@ -54,7 +54,13 @@ def card_amount_history(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def big_ticket_alerts(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    h = history(valid, rules).where(
+    return alerts_from_history(history(valid, rules), rules)
+
+
+def alerts_from_history(h: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Alerts from rows carrying amount, prior_count and prior_mean (the
+    batch scan or the streaming state function)."""
+    h = h.where(
         (F.col("prior_count") >= rules.amount_min_history)
         & (F.col("amount") > F.lit(rules.amount_factor) * F.col("prior_mean"))
     )

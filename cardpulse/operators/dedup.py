@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_RULES, Rules
-from cardpulse.session import checkpoint_root
+from cardpulse.session import checkpoint_root, materialize
 
 PAIR = ["card_id", "tx_id"]
 
@@ -30,30 +30,37 @@ def _after(pos_offset, pos_partition, ref_offset, ref_partition):
     return (pos_offset > ref_offset) | ((pos_offset == ref_offset) & (pos_partition > ref_partition))
 
 
-def dedup_transactions(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Valid rows kept by de-duplication, with all their columns."""
+def dedup_transactions(valid: DataFrame, rules: Rules = DEFAULT_RULES, *, materialized: bool = False) -> DataFrame:
+    """Valid rows kept by de-duplication, with all their columns.
+
+    ``materialized`` says the input is already a written table; otherwise it
+    is checkpointed first, since the job reads it more than once.
+    """
     spark: SparkSession = valid.sparkSession
     checkpoint_root(spark)
-    rows = valid.withColumn("_ms", F.unix_millis("record_ts"))
+    retention = int(rules.dedup_retention_ms)
+    rows = (valid if materialized else materialize(valid)).withColumn("_ms", F.unix_millis("record_ts"))
     first = F.min(F.struct(F.col("offset").alias("o"), F.col("partition").alias("p"), F.col("_ms").alias("t")))
-    stats = rows.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"))
+    stats = rows.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("_n"), first.alias("_first"), F.max("_ms").alias("_last_ms")
+    )
     tagged = rows.join(stats, on=[rows[c].eqNullSafe(stats[c]) for c in PAIR], how="inner").select(
         rows["*"], stats["_n"], stats["_first"]
     )
     is_first = (F.col("offset") == F.col("_first.o")) & (F.col("partition") == F.col("_first.p"))
     direct = tagged.where((F.col("_n") == 1) | is_first).drop("_n", "_first")
-    retention = int(rules.dedup_retention_ms)
-    # copies beyond the first row of their pair that could still be kept
-    later = (
-        tagged.where((F.col("_n") > 1) & ~is_first & (F.col("_ms") > F.col("_first.t") + retention))
-        .drop("_n", "_first")
-        .checkpoint(eager=True)
-    )
-    frontier = (
-        stats.where(F.col("_n") > 1)
+    # pairs with a copy more than the retention after their first row: the
+    # only ones that can keep more than one row (usually very few)
+    frontier = materialize(
+        stats.where((F.col("_n") > 1) & (F.col("_last_ms") > F.col("_first.t") + retention))
         .select(*PAIR, F.col("_first.o").alias("fo"), F.col("_first.p").alias("fp"), F.col("_first.t").alias("ft"))
-        .join(later.select(*PAIR).distinct(), on=PAIR, how="left_semi")
-        .checkpoint(eager=True)
+    )
+    if frontier.isEmpty():
+        return direct.drop("_ms")
+    later = materialize(
+        rows.join(frontier, on=PAIR)
+        .where(_after(F.col("offset"), F.col("partition"), F.col("fo"), F.col("fp")) & (F.col("_ms") > F.col("ft") + retention))
+        .drop("fo", "fp", "ft")
     )
     kept_later = None
     while not frontier.isEmpty():
@@ -64,7 +71,7 @@ def dedup_transactions(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         step = cand.groupBy(*PAIR).agg(
             F.min(F.struct(F.col("offset").alias("o"), F.col("partition").alias("p"), F.col("_ms").alias("t"))).alias("s")
         ).select(*PAIR, F.col("s.o").alias("fo"), F.col("s.p").alias("fp"), F.col("s.t").alias("ft"))
-        frontier = step.checkpoint(eager=True)
+        frontier = materialize(step)
         kept_later = frontier if kept_later is None else kept_later.unionByName(frontier)
     result = direct
     if kept_later is not None:

@@ -57,7 +57,13 @@ def card_position_track(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 def hops(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Consecutive accepted positions: every hop with its distance, elapsed
     payload time and the rule's verdict, plus internal columns."""
-    t = tracked(valid, rules).where(F.col("accepted") & F.col("_prev").isNotNull())
+    return hops_from_track(tracked(valid, rules), rules)
+
+
+def hops_from_track(track: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Hops from rows carrying ``_ms``, ``_prev`` and ``accepted`` (the batch
+    scan or the streaming state function)."""
+    t = track.where(F.col("accepted") & F.col("_prev").isNotNull())
     dist = haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col("lat"), F.col("lon"))
     elapsed = F.col("_ms") - F.col("_prev.ms")
     return t.select(
@@ -80,7 +86,11 @@ def card_travel_hops(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def impossible_travel_alerts(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    h = hops(valid, rules).where("alert")
+    return travel_alerts_from_hops(hops(valid, rules))
+
+
+def travel_alerts_from_hops(h: DataFrame) -> DataFrame:
+    h = h.where("alert")
     return h.select(
         F.lit("impossible_travel").alias("type"),
         "card_id", "from_city", "to_city",

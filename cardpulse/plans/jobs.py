@@ -20,7 +20,7 @@ from cardpulse.operators import travel as T
 from cardpulse.operators import validation as V
 from cardpulse.operators import velocity as VE
 from cardpulse.operators import windows as W
-from cardpulse.session import configure
+from cardpulse.session import configure, materialize
 from cardpulse.sources import dumps as DU
 from cardpulse.sources import incidents as IN
 from cardpulse.sources import tables as S
@@ -39,8 +39,15 @@ def valid(spark: SparkSession, root: str) -> DataFrame:
     return V.valid_transactions(checked(spark, root))
 
 
-def deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    return D.dedup_transactions(valid(spark, root), RULES)
+def valid_table(spark: SparkSession, root: str) -> DataFrame:
+    """The validated table, written once for jobs that read it several times
+    (running scans, de-duplication, several rules)."""
+    return materialize(valid(spark, root))
+
+
+def deduplicated(spark: SparkSession, root: str, v: DataFrame | None = None) -> DataFrame:
+    v = valid_table(spark, root) if v is None else v
+    return D.dedup_transactions(v, RULES, materialized=True)
 
 
 def decoded_merchants(spark: SparkSession, root: str) -> DataFrame:
@@ -95,8 +102,8 @@ def dedup_transactions(spark, root):
 def duplicate_tx_report(spark, root):
     from pyspark.sql import functions as F
 
-    v = valid(spark, root)
-    kept = D.dedup_transactions(v, RULES).groupBy("card_id", "tx_id").agg(F.count(F.lit(1)).alias("kept"))
+    v = valid_table(spark, root)
+    kept = deduplicated(spark, root, v).groupBy("card_id", "tx_id").agg(F.count(F.lit(1)).alias("kept"))
     copies = v.groupBy("card_id", "tx_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("record_ts").alias("first_record_ts"),
@@ -125,8 +132,8 @@ def card_window_counts(spark, root):
 
 
 def late_transactions(spark, root):
-    v = valid(spark, root)
-    return W.late_transactions(D.dedup_transactions(v, RULES), v, RULES)
+    v = valid_table(spark, root)
+    return W.late_transactions(deduplicated(spark, root, v), v, RULES)
 
 
 def velocity_alert_job(spark, root):
@@ -144,35 +151,35 @@ def velocity_sliding_bursts(spark, root):
 # -- travel and amount -------------------------------------------------------
 
 def impossible_travel_job(spark, root):
-    return T.impossible_travel_alerts(valid(spark, root), RULES)
+    return T.impossible_travel_alerts(valid_table(spark, root), RULES)
 
 
 def card_position_track(spark, root):
-    return T.card_position_track(valid(spark, root), RULES)
+    return T.card_position_track(valid_table(spark, root), RULES)
 
 
 def card_travel_hops(spark, root):
-    return T.card_travel_hops(valid(spark, root), RULES)
+    return T.card_travel_hops(valid_table(spark, root), RULES)
 
 
 def out_of_order_payloads(spark, root):
-    return T.out_of_order_payloads(valid(spark, root), RULES)
+    return T.out_of_order_payloads(valid_table(spark, root), RULES)
 
 
 def city_pair_travel_matrix(spark, root):
-    return T.city_pair_travel_matrix(valid(spark, root), RULES)
+    return T.city_pair_travel_matrix(valid_table(spark, root), RULES)
 
 
 def travel_speed_histogram(spark, root):
-    return T.travel_speed_histogram(valid(spark, root), RULES)
+    return T.travel_speed_histogram(valid_table(spark, root), RULES)
 
 
 def big_ticket_job(spark, root):
-    return AM.big_ticket_alerts(valid(spark, root), RULES)
+    return AM.big_ticket_alerts(valid_table(spark, root), RULES)
 
 
 def card_amount_history(spark, root):
-    return AM.card_amount_history(valid(spark, root), RULES)
+    return AM.card_amount_history(valid_table(spark, root), RULES)
 
 
 # -- merchants ---------------------------------------------------------------
@@ -194,7 +201,7 @@ def merchant_window_stats(spark, root):
 
 
 def merchant_stats_job(spark, root):
-    return M.merchant_stats(valid(spark, root), decoded_merchants(spark, root), RULES)
+    return M.merchant_stats(valid_table(spark, root), decoded_merchants(spark, root), RULES)
 
 
 def merchant_unknown_ids(spark, root):
@@ -202,7 +209,7 @@ def merchant_unknown_ids(spark, root):
 
 
 def merchant_profile_mismatch(spark, root):
-    return M.merchant_profile_mismatch(valid(spark, root), decoded_merchants(spark, root))
+    return M.merchant_profile_mismatch(valid_table(spark, root), decoded_merchants(spark, root))
 
 
 def merchant_outage_episodes(spark, root):
@@ -210,7 +217,7 @@ def merchant_outage_episodes(spark, root):
 
 
 def merchant_risk_profile(spark, root):
-    v = valid(spark, root)
+    v = valid_table(spark, root)
     dec = decoded_merchants(spark, root)
     return M.merchant_risk_profile(
         M.merchant_window_stats(v, RULES), M.merchant_stats(v, dec, RULES), M.merchant_catalog(dec)
@@ -220,9 +227,9 @@ def merchant_risk_profile(spark, root):
 # -- alerts and reports --------------------------------------------------------
 
 def _feed(spark, root):
-    v = valid(spark, root)
+    v = valid_table(spark, root)
     return A.alert_feed(
-        VE.velocity_alerts(D.dedup_transactions(v, RULES), RULES),
+        VE.velocity_alerts(deduplicated(spark, root, v), RULES),
         T.impossible_travel_alerts(v, RULES),
         AM.big_ticket_alerts(v, RULES),
         M.merchant_stats(v, decoded_merchants(spark, root), RULES),
@@ -249,12 +256,12 @@ def _card_feed(spark, root):
     """Alert feed of the three card-level rules only."""
     from pyspark.sql import functions as F
 
-    v = valid(spark, root)
+    v = valid_table(spark, root)
     no_merchants = v.select(
         "merchant_id", F.lit(False).alias("suspect"), F.lit(None).cast("string").alias("window_start")
     ).where(F.lit(False))
     return A.alert_feed(
-        VE.velocity_alerts(D.dedup_transactions(v, RULES), RULES),
+        VE.velocity_alerts(deduplicated(spark, root, v), RULES),
         T.impossible_travel_alerts(v, RULES),
         AM.big_ticket_alerts(v, RULES),
         no_merchants,
@@ -270,7 +277,7 @@ def incident_log_parse(spark, root):
 
 
 def incident_detection_report(spark, root):
-    return A.incident_detection_report(incident_log_parse(spark, root), valid(spark, root), _feed(spark, root))
+    return A.incident_detection_report(incident_log_parse(spark, root), valid_table(spark, root), _feed(spark, root))
 
 
 def card_activity_profile(spark, root):

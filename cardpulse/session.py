@@ -34,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cardp
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.streaming.stateStore.providerClass",
@@ -75,3 +76,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def materialize(df):
+    """Write a frame to the shared checkpoint folder and read it back.
+
+    Used where one input feeds several passes (the validated table, the rows
+    of a de-duplication): the work is done once, the lineage is cut, and the
+    files survive the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
