@@ -15,6 +15,7 @@ from cardpulse.operators import amount as AM
 from cardpulse.operators import approx as AP
 from cardpulse.operators import dedup as D
 from cardpulse.operators import merchants as M
+from cardpulse.operators import models as ML
 from cardpulse.operators import reports as R
 from cardpulse.operators import travel as T
 from cardpulse.operators import validation as V
@@ -338,3 +339,22 @@ def topic_replay_job(spark, root):
 
 def topic_message_counts(spark, root):
     return DU.topic_message_counts(S.dump_lines(spark, root))
+
+
+# -- models and calibration ----------------------------------------------------------
+
+def travel_threshold_calibration(spark, root):
+    return ML.travel_threshold_calibration(valid_table(spark, root), incident_log_parse(spark, root), RULES)
+
+
+def card_usual_location_model(spark, root):
+    return ML.card_usual_location_model(deduplicated(spark, root), RULES)
+
+
+def merchant_decline_baseline(spark, root):
+    return ML.merchant_decline_baseline(valid_table(spark, root), RULES)
+
+
+def fraud_score_model(spark, root):
+    v = valid_table(spark, root)
+    return ML.fraud_score_model(v, deduplicated(spark, root, v), incident_log_parse(spark, root), RULES)
