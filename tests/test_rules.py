@@ -69,10 +69,11 @@ def test_amount_history(case, rules):
 
 def test_big_ticket_alerts(case):
     valid, rows = case
-    want = {(r["partition"], r["offset"]) for r in rows
-            if (h := folds.amounts(rows)[(r["partition"], r["offset"])])[0] >= 5 and r["amount"] > 10 * h[1] / h[0]}
-    got = AM.big_ticket_alerts(valid).collect()
-    assert len(got) == len(want)
+    hist = folds.amounts(rows)
+    want = sorted(r["tx_id"] for r in rows
+                  if (h := hist[(r["partition"], r["offset"])])[0] >= 5 and r["amount"] > 10 * h[1] / h[0])
+    got = sorted(r.tx_id for r in AM.big_ticket_alerts(valid).collect())
+    assert got == want
 
 
 def test_dedup_and_velocity(case):
