@@ -25,8 +25,13 @@ def spread(df: DataFrame) -> DataFrame:
     messages would then run on one core. Large inputs have many splits and
     are returned unchanged, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without an RDD view (remote clients) read as planned
+        return df
+    if splits * 2 <= cores:
         return df.repartition(cores)
     return df
 
