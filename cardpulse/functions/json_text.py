@@ -43,13 +43,19 @@ def is_number(m_type: Column) -> Column:
     return m_type.rlike(_NUMBER_TYPES)
 
 
-def text(m: Column, m_type: Column) -> Column:
+def text(m: Column) -> Column:
     """The text of a JSON value: strings as they are, integers as digits,
-    booleans as true/false, and arrays and objects as the empty string."""
+    booleans as true/false, and arrays and objects as the empty string.
+
+    Only a value whose string form starts with '[' or '{' can be a container,
+    so the variant's type is looked up for those alone."""
+    s = F.try_variant_get(m, "$", "string")
+    maybe_container = F.substring(s, 1, 1).isin("[", "{")
+    container = F.schema_of_variant(m).startswith("ARRAY") | F.schema_of_variant(m).startswith("OBJECT")
     return (
         F.when(m.isNull() | F.is_variant_null(m), F.lit(None).cast("string"))
-        .when(m_type.startswith("ARRAY") | m_type.startswith("OBJECT"), F.lit(""))
-        .otherwise(F.try_variant_get(m, "$", "string"))
+        .when(maybe_container & container, F.lit(""))
+        .otherwise(s)
     )
 
 

@@ -38,7 +38,7 @@ def merchant_record_decode(records: DataFrame) -> DataFrame:
     members = {f: J.member(F.col("v"), f) for f in CATALOG_FIELDS}
     return parsed.select(
         "partition", "offset", "key", "record_ts", status.alias("status"),
-        *[F.when(status == "ok", J.text(members[f], J.variant_type(members[f]))).alias(f) for f in CATALOG_FIELDS],
+        *[F.when(status == "ok", J.text(members[f])).alias(f) for f in CATALOG_FIELDS],
     )
 
 

@@ -78,10 +78,10 @@ def checked_messages(raw: DataFrame) -> DataFrame:
         *ENVELOPE_COLUMNS,
         "readable",
         *[f"m_{f}" for f in REQUIRED_FIELDS],
-        *[J.variant_type(F.col(f"m_{f}")).alias(f"t_{f}") for f in REQUIRED_FIELDS],
+        *[J.variant_type(F.col(f"m_{f}")).alias(f"t_{f}") for f in ("amount", "lat", "lon")],
     )
     m = {f: F.col(f"m_{f}") for f in REQUIRED_FIELDS}
-    t = {f: F.col(f"t_{f}") for f in REQUIRED_FIELDS}
+    t = {f: F.col(f"t_{f}") for f in ("amount", "lat", "lon")}
     fields = typed.select(
         *ENVELOPE_COLUMNS,
         "readable",
@@ -89,7 +89,7 @@ def checked_messages(raw: DataFrame) -> DataFrame:
             F.col("readable"),
             F.coalesce(*[F.when(J.is_absent_or_null(m[f]), F.lit(f)) for f in REQUIRED_FIELDS]),
         ).alias("missing_field"),
-        *[J.text(m[f], t[f]).alias(f) for f in TEXT_FIELDS],
+        *[J.text(m[f]).alias(f) for f in TEXT_FIELDS],
         *[J.is_number(t[f]).alias(f"{f}_is_number") for f in ("amount", "lat", "lon")],
         *[J.number(m[f]).alias(f) for f in ("amount", "lat", "lon")],
     )

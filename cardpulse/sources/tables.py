@@ -18,7 +18,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores.
 
     A file with one row group is read by one task; parsing and validating its
@@ -32,13 +32,15 @@ def spread(df: DataFrame) -> DataFrame:
         # sessions without an RDD view (remote clients) read as planned
         return df
     if splits * 2 <= cores:
-        return df.repartition(cores)
+        # hash on the record position: deterministic without the local sort
+        # a round-robin repartition needs
+        return df.repartition(cores, *keys)
     return df
 
 
 def read_envelopes(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A topic stored as record envelopes (one row per Kafka record)."""
-    return spread(spark.read.parquet(table_path(root, name)).select(*ENVELOPE_COLUMNS))
+    return spread(spark.read.parquet(table_path(root, name)).select(*ENVELOPE_COLUMNS), ["partition", "offset"])
 
 
 def tx_records(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +55,7 @@ def merchant_records(spark: SparkSession, root: str) -> DataFrame:
 
 def dump_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of topic dump files: path, line_no, line."""
-    return spark.read.parquet(table_path(root, "dump_lines")).select("path", "line_no", "line")
+    return spread(spark.read.parquet(table_path(root, "dump_lines")).select("path", "line_no", "line"), ["path", "line_no"])
 
 
 def incident_log(spark: SparkSession, root: str) -> DataFrame:
