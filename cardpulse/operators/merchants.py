@@ -183,8 +183,14 @@ def closed_merchant_windows(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 def merchant_stats(valid: DataFrame, decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Closed five-minute merchant windows, enriched from the catalogue as it
     stood at window end plus grace, flagged suspect above the decline rate."""
-    w = closed_merchant_windows(valid, rules).withColumn("_t", F.col("_we") + rules.grace_ms)
-    enriched = catalog_as_of(w, "merchant_id", "_t", catalog_changes(decoded))
+    return stats_from_windows(closed_merchant_windows(valid, rules), catalog_changes(decoded), rules)
+
+
+def stats_from_windows(windows: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Output rows from closed windows (merchant_id, _ws, _we, volume,
+    declined, total_amount) and the catalogue's changes."""
+    w = windows.withColumn("_t", F.col("_we") + rules.grace_ms)
+    enriched = catalog_as_of(w, "merchant_id", "_t", changes)
     live = F.col("_entry.status") == "ok"
     rate = F.col("declined") / F.col("volume")
     suspect = rate > rules.merchant_declined_rate
