@@ -182,6 +182,18 @@ def table_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(f"{folder}/data")
 
 
+VELOCITY_SCHEMA = "type string, card_id string, count long, window_start string, window_end string"
+TRAVEL_SCHEMA = (
+    "type string, card_id string, from_city string, to_city string, distance_km double, minutes double, "
+    "from_ts string, to_ts string"
+)
+AMOUNT_SCHEMA = "type string, card_id string, amount double, average double, ratio double, tx_id string, timestamp string"
+STATS_SCHEMA = (
+    "type string, merchant_id string, name string, category string, city string, volume long, "
+    "total_amount double, declined_rate double, suspect boolean, window_start string, window_end string"
+)
+
+
 def catalog_records(source: DataFrame, out: str) -> None:
     """Decoded merchant records appended as they arrive; the history that
     as-of lookups read."""
