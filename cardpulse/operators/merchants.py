@@ -17,14 +17,16 @@ from cardpulse.functions.mathx import round_half_up
 from cardpulse.functions.timefmt import instant_text
 from cardpulse.operators.amount import exact_money
 from cardpulse.operators.windows import window_start_ms, with_lateness
+from cardpulse.session import materialize
 
 CATALOG_FIELDS = ["merchant_id", "name", "category", "city"]
 ENTRY_FIELDS = ["name", "category", "city"]
 
 
-def merchant_record_decode(records: DataFrame) -> DataFrame:
+def merchant_record_decode(records: DataFrame, strict: bool = False) -> DataFrame:
     """Each catalogue record as status ('ok', 'deleted', 'unreadable') and
-    the text of its four members."""
+    the text of its four members. With ``strict``, an unreadable record
+    fails the job instead of being marked."""
     parsed = records.select(
         "partition", "offset", "key", "record_ts", "value",
         F.explode(F.array(J.parse(F.col("value")))).alias("v"),
@@ -35,6 +37,11 @@ def merchant_record_decode(records: DataFrame) -> DataFrame:
         .when(~readable, F.lit("unreadable"))
         .otherwise(F.lit("ok"))
     )
+    if strict:
+        status = F.when(
+            status == "unreadable",
+            F.raise_error(F.concat(F.lit("unreadable merchant record at offset "), F.col("offset").cast("string"))),
+        ).otherwise(status)
     members = {f: J.member(F.col("v"), f) for f in CATALOG_FIELDS}
     return parsed.select(
         "partition", "offset", "key", "record_ts", status.alias("status"),
@@ -99,7 +106,8 @@ def catalog_changes(decoded: DataFrame) -> DataFrame:
     return per_time.select("key", F.col("_t").alias("from_ms"), F.max("e").over(w).alias("entry"))
 
 
-def catalog_as_of(left: DataFrame, key: str, time_ms: str, changes: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def catalog_as_of(left: DataFrame, key: str, time_ms: str, changes: DataFrame, bucket_ms: int = 3_600_000,
+                  *, materialize_left: bool = True) -> DataFrame:
     """Add ``_entry`` to each left row: the catalogue entry of ``key`` in force
     at ``time_ms`` (null if the key had no record yet).
 
@@ -107,12 +115,18 @@ def catalog_as_of(left: DataFrame, key: str, time_ms: str, changes: DataFrame, b
     a bucket travel as a small sorted array; the entry in force at the start
     of each needed bucket comes from a window over the key's buckets only, so
     no key's full history meets every left row.
+
+    The left side and the per-bucket changes are each read twice, so they
+    are written once first; a left side that is a cheap projection of a
+    written table can skip that (``materialize_left=False``).
     """
     b = F.floor(F.col(time_ms) / bucket_ms)
     lb = left.withColumn("_b", b)
-    inside = changes.groupBy(F.col("key").alias("_k"), F.floor(F.col("from_ms") / bucket_ms).alias("_b")).agg(
+    if materialize_left:
+        lb = materialize(lb)
+    inside = materialize(changes.groupBy(F.col("key").alias("_k"), F.floor(F.col("from_ms") / bucket_ms).alias("_b")).agg(
         F.sort_array(F.collect_list(F.struct(F.col("from_ms").alias("t"), F.col("entry").alias("e")))).alias("_inside")
-    )
+    ))
     need = lb.select(F.col(key).alias("_k"), "_b").distinct()
     marks = need.select("_k", "_b", F.lit(0).alias("_kind"), F.lit(None).cast(inside.schema["_inside"].dataType.elementType).alias("_last")).unionByName(
         inside.select("_k", "_b", F.lit(1).alias("_kind"), F.element_at("_inside", -1).alias("_last"))
@@ -224,7 +238,7 @@ def merchant_profile_mismatch(valid: DataFrame, decoded: DataFrame) -> DataFrame
         "partition", "offset", "merchant_id", "merchant_name", "category",
         F.unix_millis("record_ts").alias("_t"),
     )
-    enriched = catalog_as_of(left, "merchant_id", "_t", catalog_changes(decoded))
+    enriched = catalog_as_of(left, "merchant_id", "_t", catalog_changes(decoded), materialize_left=False)
     live = enriched.where(F.col("_entry.status") == "ok")
     differs = ~F.col("merchant_name").eqNullSafe(F.col("_entry.name")) | ~F.col("category").eqNullSafe(F.col("_entry.category"))
     return live.where(differs).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_RULES, Rules
 from cardpulse.operators.amount import exact_money
+from cardpulse.operators.scan import top_k
 
 
 def exact_sum(amount_col: str = "amount"):
@@ -48,10 +49,8 @@ def top_merchants_per_hour(dedup: DataFrame, n: int = 5) -> DataFrame:
     per = dedup.groupBy(F.date_trunc("hour", "record_ts").alias("hour_start"), "merchant_id").agg(
         F.count(F.lit(1)).alias("payments"), exact_sum().alias("total_amount")
     )
-    w = Window.partitionBy("hour_start").orderBy(F.col("payments").desc(), F.col("merchant_id").asc())
-    return per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n).select(
-        "hour_start", "rank", "merchant_id", "payments", "total_amount"
-    )
+    ranked = top_k(per, ["hour_start"], [F.col("payments").desc(), F.col("merchant_id").asc()], n)
+    return ranked.select("hour_start", "rank", "merchant_id", "payments", "total_amount")
 
 
 def declined_rate_by_category(valid: DataFrame) -> DataFrame:

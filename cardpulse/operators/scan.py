@@ -105,12 +105,16 @@ def positions(df: DataFrame, group: str, order: list[Column | str]) -> DataFrame
     generated id counts rows, and a small table of per-(group, partition)
     counts gives how many rows of the group earlier partitions hold.
     """
+    from cardpulse.session import materialize
+
     ordered = df.orderBy(F.col(group), *order)
-    tagged = ordered.select(
+    # written once: the ids depend on the physical partitions, which must be
+    # the same for the counts and for the rows
+    tagged = materialize(ordered.select(
         "*",
         F.spark_partition_id().alias("_pid"),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_row"),
-    )
+    ))
     spans = tagged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(
@@ -122,3 +126,17 @@ def positions(df: DataFrame, group: str, order: list[Column | str]) -> DataFrame
         *[tagged[c] for c in df.columns],
         (F.col("_before") + F.col("_row") - F.col("_first")).alias("_pos"),
     )
+
+
+def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, salt_buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, with ``rank``.
+
+    Exact in two steps: the top ``k`` within (group, hash bucket of the row)
+    and then within the group among those candidates, so no task ranks a
+    whole large group.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+    w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
+    first = df.withColumn("_salt", salt).withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
+    w2 = Window.partitionBy(*group).orderBy(*order)
+    return first.drop("_salt", "_r").withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k)

@@ -148,3 +148,22 @@ def test_streams_equal_batch_across_restarts(spark, pieces):
         assert routes.count() == df.count() and routes.where("reason is not null").count() == 1
     finally:
         shutil.rmtree(work)
+
+
+def test_top_k_matches_a_full_sort(spark):
+    from cardpulse.operators.scan import top_k
+
+    rows = [(f"h{i % 4}", f"m{(i * 37) % 90:02d}", (i * 7919) % 13) for i in range(400)]
+    df = spark.createDataFrame(rows, "h string, m string, n long").dropDuplicates(["h", "m"])
+    got = {(r.h, r.rank): (r.m, r.n) for r in top_k(df, ["h"], [F.col("n").desc(), F.col("m").asc()], 5, salt_buckets=7).collect()}
+    for h in {r[0] for r in rows}:
+        full = sorted({(m, n) for hh, m, n in df.collect() if hh == h}, key=lambda x: (-x[1], x[0]))[:5]
+        assert [got[(h, i + 1)] for i in range(len(full))] == full
+
+
+def test_strict_catalog_decode_fails_on_unreadable(spark):
+    # a deliberately truncated record, made up for the test
+    recs = envelopes(spark, [("mch-1", '{"merchant_id": "mch-1", "na', T0_MS)], topic="merchant.catalog")
+    assert [r.status for r in M.merchant_record_decode(recs).collect()] == ["unreadable"]
+    with pytest.raises(Exception):
+        M.merchant_record_decode(recs, strict=True).collect()
