@@ -93,3 +93,70 @@ def velocity(dedup_rows, grace=120000, size=60000, threshold=5):
             continue
         counts[(r["card_id"], ws)] += 1
     return {k: c for k, c in counts.items() if c >= threshold and k[1] + size + grace <= horizon}
+
+
+def sessions(dedup_rows, gap=300000):
+    out = []
+    for card, g in groupby_card_time(dedup_rows).items():
+        cur = None
+        for r in g:
+            if cur is None or r["rms"] - cur["end"] > gap:
+                cur = {"card": card, "start": r["rms"], "end": r["rms"], "n": 0, "declined": 0, "cities": set()}
+                out.append(cur)
+            cur["end"] = r["rms"]
+            cur["n"] += 1
+            cur["declined"] += r["status"] == "DECLINED"
+            cur["cities"].add(r["city"])
+    return {(s["card"], s["start"]): (s["end"], s["n"], s["declined"], len(s["cities"])) for s in out}
+
+
+def groupby_card_time(rows):
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r["card_id"]].append(r)
+    for g in groups.values():
+        g.sort(key=lambda r: r["rms"])
+    return groups
+
+
+def sliding(dedup_rows, span=60000, threshold=5):
+    out = {}
+    for card, g in groupby_card_time(dedup_rows).items():
+        times = [r["rms"] for r in g]
+        for r in g:
+            n = sum(1 for t in times if r["rms"] <= t < r["rms"] + span)
+            if n >= threshold:
+                out[(r["partition"], r["offset"])] = n
+    return out
+
+
+def late(rows, size, grace=120000):
+    st = stream_times(rows)
+    return {(r["partition"], r["offset"]) for r in rows
+            if (r["rms"] - r["rms"] % size) + size + grace <= st[(r["partition"], r["offset"])]}
+
+
+def merchant_windows(valid_rows, size=300000, grace=120000):
+    """(merchant, ws) -> (volume, declined, amount sum) for closed windows of non-late rows."""
+    lt = late(valid_rows, size, grace)
+    horizon = max(r["rms"] for r in valid_rows)
+    agg = defaultdict(lambda: [0, 0, 0.0])
+    for r in valid_rows:
+        if (r["partition"], r["offset"]) in lt:
+            continue
+        ws = r["rms"] - r["rms"] % size
+        a = agg[(r["merchant_id"], ws)]
+        a[0] += 1
+        a[1] += r["status"] == "DECLINED"
+        a[2] += r["amount"]
+    return {k: tuple(v) for k, v in agg.items() if k[1] + size + grace <= horizon}
+
+
+def catalog_at(records, key, t):
+    """Entry of key as of time t: highest offset among readable records and
+    deletions with record time <= t."""
+    cands = [r for r in records if r["key"] == key and r["status"] != "unreadable" and r["t"] <= t]
+    if not cands:
+        return None
+    best = max(cands, key=lambda r: (r["offset"], r["partition"]))
+    return None if best["status"] == "deleted" else (best["name"], best["category"], best["city"])
