@@ -1,14 +1,17 @@
 """Running (prefix) aggregates in arrival order that stay parallel under skew.
 
 A window partitioned by card or by topic partition would put a hot card, or
-a whole partition, into one task. Instead the rows of each group are cut into
+a whole partition, into one task. Instead the rows of every hot group (one
+with more than ``chunk_rows`` rows, found by a grouped count combined
+map-side; there are at most rows / ``chunk_rows`` of them) are cut into
 chunks of at most ``chunk_rows`` consecutive offsets:
 
 1. a window per (group, chunk) gives the aggregate of the earlier rows of the
-   same chunk;
-2. a grouped aggregate gives one total per (group, chunk), and a window over
-   those totals (one small row per chunk) gives what earlier chunks carry in;
-3. a join on (group, chunk) adds the carry to each row.
+   same chunk; other groups form a single chunk, a plain window;
+2. for hot groups only, a grouped aggregate gives one total per chunk, and a
+   window over those totals (one small row per chunk) gives what earlier
+   chunks carry in;
+3. a join on (group, chunk) with that small carry table completes each row.
 
 Supported kinds are associative: ``max`` (of any orderable value, structs
 included, nulls ignored), ``sum`` and ``count``.
@@ -68,7 +71,14 @@ def running(
     row, in ascending ``order`` (a long column, e.g. the offset)."""
     tiebreak = tiebreak or []
     upper = Window.currentRow if inclusive else -1
-    chunked = df.withColumn(CHUNK, F.expr(f"`{order}` div {int(chunk_rows)}"))
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows)
+    hot = sizes.select(*[F.col(c).alias(f"_h_{c}") for c in by], F.lit(True).alias("_hot"))
+    tagged = df.join(hot, on=[df[c].eqNullSafe(hot[f"_h_{c}"]) for c in by], how="left").select(
+        df["*"], F.coalesce(hot["_hot"], F.lit(False)).alias("_hot")
+    )
+    chunked = tagged.withColumn(
+        CHUNK, F.when(F.col("_hot"), F.expr(f"`{order}` div {int(chunk_rows)}")).otherwise(F.lit(0).cast("long"))
+    )
     w_in = (
         Window.partitionBy(*by, CHUNK)
         .orderBy(order, *tiebreak)
@@ -77,7 +87,7 @@ def running(
     with_inner = chunked.select(
         "*", *[_agg(s.kind, s.value).over(w_in).alias(f"_in_{s.name}") for s in specs]
     )
-    totals = chunked.groupBy(*by, CHUNK).agg(
+    totals = chunked.where("_hot").groupBy(*by, CHUNK).agg(
         *[_agg(s.kind, s.value).alias(f"_tot_{s.name}") for s in specs]
     )
     w_chunks = Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
