@@ -12,7 +12,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     """Great-circle distance in km: 2·R·asin(min(1, √a))."""
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)
-    # the products are written in the order that defines the reference values
+    # products in this order give bit-identical doubles to the rule's definition
     a = F.sin(dlat / 2) * F.sin(dlat / 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(
         dlon / 2
     ) * F.sin(dlon / 2)

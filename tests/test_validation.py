@@ -23,7 +23,7 @@ def base(**changes):
     return json.dumps(body)
 
 
-def test_reference_scenarios_dead_letters(spark):
+def test_dead_letters_keep_key_and_raw_text(spark):
     bad_amount = tx("card-0001", "tx-a", amount=-12.5)
     recs = [("card-0001", bad_amount, T0_MS), ("card-0002", '{"tx_id": "tx', T0_MS), ("card-0003", tx("card-0003", "tx-c"), T0_MS)]
     chk = V.checked_messages(envelopes(spark, recs))
