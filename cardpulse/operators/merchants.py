@@ -16,6 +16,7 @@ from cardpulse.functions import json_text as J
 from cardpulse.functions.mathx import round_half_up
 from cardpulse.functions.timefmt import instant_text
 from cardpulse.operators.amount import exact_money
+from cardpulse.operators.scan import Running, running
 from cardpulse.operators.windows import window_start_ms, with_lateness
 from cardpulse.session import materialize
 
@@ -71,39 +72,57 @@ def _same(a, b):
     return a.eqNullSafe(b)
 
 
-def merchant_catalog_history(decoded: DataFrame) -> DataFrame:
+def merchant_catalog_history(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Validity intervals of each key's entry: consecutive records (offset
-    order) with the same status and fields form one version. A compacted
-    topic holds a bounded number of records per key, so windows per key
-    stay small."""
+    order) with the same status and fields form one version.
+
+    The previous record of a key is the running maximum of (offset, entry)
+    over earlier records, and the next version's start the same scan over
+    negated offsets, so a key with very many records is still split over
+    tasks."""
     d = decoded.where(F.col("status") != "unreadable")
-    w = Window.partitionBy("key").orderBy("offset", "partition")
     sig = F.struct(F.col("status"), *[F.col(f) for f in ENTRY_FIELDS])
-    prev = F.lag(sig).over(w)
-    marked = d.withColumn("_new", prev.isNull() | ~_same(prev, sig))
-    versions = marked.where("_new")
-    wv = Window.partitionBy("key").orderBy("offset", "partition")
-    return versions.select(
+    prev = running(
+        d, ["key"], "offset", [Running("_prev", "max", F.struct(F.col("offset"), F.col("partition"), sig.alias("sig")))],
+        inclusive=False, chunk_rows=rules.scan_chunk_rows, tiebreak=["partition"],
+    )
+    versions = prev.where(F.col("_prev").isNull() | ~F.col("_prev.sig").eqNullSafe(sig)).withColumn("_neg", -F.col("offset"))
+    nxt = running(
+        versions, ["key"], "_neg", [Running("_next", "max", F.struct(F.col("_neg"), F.col("record_ts").alias("ts")))],
+        inclusive=False, chunk_rows=rules.scan_chunk_rows,
+    )
+    return nxt.select(
         F.col("key").alias("merchant_id"),
         *[F.when(F.col("status") == "ok", F.col(f)).alias(f) for f in ENTRY_FIELDS],
         (F.col("status") == "deleted").alias("deleted"),
         F.col("record_ts").alias("valid_from"),
-        F.lead("record_ts").over(wv).alias("valid_to"),
+        F.col("_next.ts").alias("valid_to"),
     )
 
 
-def catalog_changes(decoded: DataFrame) -> DataFrame:
-    """The entry in force from each distinct record time of a key onwards:
-    the highest-offset record among those at or before that time. Columns:
-    key, from_ms, entry (status and fields)."""
+def catalog_changes(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The entry in force from each record time of a key at which it
+    changes: the highest-offset record among those at or before that time.
+    Columns: key, from_ms, entry (offset, status and fields). Times at which
+    the entry's content stays the same (a republished catalogue) are left
+    out, so lookups carry only real changes."""
     d = decoded.where(F.col("status") != "unreadable").withColumn("_t", F.unix_millis("record_ts"))
     entry = F.struct(
         F.col("offset").alias("o"), F.col("partition").alias("p"), F.col("status").alias("status"),
         *[F.col(f).alias(f) for f in ENTRY_FIELDS],
     )
     per_time = d.groupBy("key", "_t").agg(F.max(entry).alias("e"))
-    w = Window.partitionBy("key").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_time.select("key", F.col("_t").alias("from_ms"), F.max("e").over(w).alias("entry"))
+    # one row per distinct time of a key, so a chunk of times bounds its rows
+    scanned = running(per_time, ["key"], "_t", [Running("entry", "max", F.col("e"))],
+                      inclusive=True, chunk_rows=rules.scan_chunk_rows)
+    content = F.struct(F.col("entry.status"), *[F.col(f"entry.{f}") for f in ENTRY_FIELDS])
+    with_prev = running(
+        scanned.withColumn("_content", content), ["key"], "_t",
+        [Running("_before", "max", F.struct(F.col("_t"), F.col("_content").alias("c")))],
+        inclusive=False, chunk_rows=rules.scan_chunk_rows,
+    )
+    changed = with_prev.where(F.col("_before").isNull() | ~F.col("_before.c").eqNullSafe(F.col("_content")))
+    return changed.select("key", F.col("_t").alias("from_ms"), "entry")
 
 
 def catalog_as_of(left: DataFrame, key: str, time_ms: str, changes: DataFrame, bucket_ms: int = 3_600_000,
