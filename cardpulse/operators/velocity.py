@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.config import DEFAULT_RULES, Rules
 from cardpulse.functions.timefmt import instant_text
+from cardpulse.operators.scan import Running, running
 from cardpulse.operators.windows import max_record_ms, with_lateness
 
 MINUTE_MS = 60_000
@@ -62,17 +63,30 @@ def velocity_threshold_sweep(dedup: DataFrame, rules: Rules = DEFAULT_RULES, low
 
 def velocity_sliding_bursts(dedup: DataFrame, rules: Rules = DEFAULT_RULES, span_ms: int = 60_000) -> DataFrame:
     """Rows that open a burst: at least the threshold of the card's rows in
-    [record_ts, record_ts + span). Each row is also copied into the previous
-    time bucket, so a range window per (card, bucket) sees the next span
-    without holding a whole card in one task."""
+    [record_ts, record_ts + span).
+
+    The count at time t is (rows before t + span) - (rows before t). Both come
+    from running sums over the card's distinct record times (one row per
+    time, so chunks of times bound every window): the first by probing, for
+    each time t, the last distinct time at or before t + span - 1.
+    """
     ms = F.unix_millis("record_ts")
-    base = dedup.select("partition", "offset", "card_id", "record_ts", ms.alias("_ms"))
-    bucket = F.floor(F.col("_ms") / span_ms)
-    own = base.withColumn("_b", bucket).withColumn("_own", F.lit(True))
-    ahead = base.withColumn("_b", bucket - 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(ahead)
-    w = Window.partitionBy("card_id", "_b").orderBy("_ms").rangeBetween(0, span_ms - 1)
-    counted = both.withColumn("count", F.count(F.lit(1)).over(w))
-    return counted.where(F.col("_own") & (F.col("count") >= rules.velocity_min_count)).select(
+    per_time = dedup.groupBy("card_id", ms.alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    cum = running(per_time, ["card_id"], "_t", [Running("_before", "sum", F.col("_n"))],
+                  inclusive=False, chunk_rows=rules.scan_chunk_rows)
+    cum = cum.withColumn("_before", F.coalesce("_before", F.lit(0))).withColumn("_upto", F.col("_before") + F.col("_n"))
+    data = cum.select("card_id", "_t", F.lit(0).alias("_kind"), F.col("_t").alias("_src"), "_upto")
+    probes = cum.select("card_id", (F.col("_t") + span_ms - 1).alias("_t"), F.lit(1).alias("_kind"),
+                        F.col("_t").alias("_src"), F.lit(None).cast("long").alias("_upto"))
+    seen = running(
+        data.unionByName(probes), ["card_id"], "_t",
+        [Running("_last", "max", F.when(F.col("_kind") == 0, F.struct(F.col("_t"), F.col("_upto"))))],
+        inclusive=True, chunk_rows=rules.scan_chunk_rows, tiebreak=["_kind"],
+    ).where(F.col("_kind") == 1).select("card_id", F.col("_src").alias("_t"), F.col("_last._upto").alias("_within"))
+    counts = cum.join(seen, ["card_id", "_t"]).select(
+        "card_id", "_t", (F.col("_within") - F.col("_before")).alias("count")
+    ).where(F.col("count") >= rules.velocity_min_count)
+    rows = dedup.select("partition", "offset", "card_id", "record_ts", ms.alias("_t"))
+    return rows.join(counts, ["card_id", "_t"]).select(
         "partition", "offset", "card_id", F.col("record_ts").alias("burst_start"), F.col("count").cast("long")
     )

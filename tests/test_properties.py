@@ -70,3 +70,14 @@ def test_scans_equal_folds(spark, raw, chunk):
 def test_dedup_equals_fold(spark, raw):
     df, plain = frame(spark, raw)
     assert {(r.partition, r.offset) for r in D.dedup_transactions(df).collect()} == folds.dedup(plain)
+
+
+@SETTINGS
+@given(raw=st.lists(row, min_size=1, max_size=40), chunk=st.sampled_from([1, 3, 1 << 20]))
+def test_sliding_bursts_equal_fold(spark, raw, chunk):
+    from cardpulse.operators import velocity as VE
+
+    df, plain = frame(spark, raw)
+    rules = Rules(scan_chunk_rows=chunk, velocity_min_count=2)
+    got = {(r.partition, r.offset): r["count"] for r in VE.velocity_sliding_bursts(df, rules, span_ms=5 * 60000).collect()}
+    assert got == folds.sliding(plain, span=5 * 60000, threshold=2)
