@@ -106,3 +106,80 @@ def test_reasons_match_python_statement(spark, data_dir, name):
     rows = V.checked_messages(tx_records(spark, root)).select("partition", "offset", "key", "value", "reason").collect()
     wrong = [(r.partition, r.offset, r.reason, reason(r.key, r.value)) for r in rows if r.reason != reason(r.key, r.value)]
     assert wrong == []
+
+
+def instant_ms(t):
+    from datetime import timedelta, timezone
+
+    m = ISO.fullmatch(t.upper())
+    y, mo, d, h, mi, s = (int(m.group(i)) for i in range(1, 7))
+    frac = (m.group(7) or ".")[1:]
+    ms = int((frac + "000")[:3])
+    base = datetime(y, mo, d, h, mi, s, tzinfo=timezone.utc)
+    if m.group(9):
+        sign = -1 if m.group(8)[0] == "-" else 1
+        base -= sign * timedelta(hours=int(m.group(9)), minutes=int(m.group(10)), seconds=int(m.group(11) or 0))
+    return int(base.timestamp()) * 1000 + ms
+
+
+def root_of(data_dir, name):
+    root = os.path.join(data_dir, name)
+    if not os.path.isdir(root):
+        root = os.path.join(os.path.dirname(data_dir.rstrip("/")), name)
+    if not os.path.isdir(root):
+        pytest.skip("no such tables")
+    return root
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_typed_fields_match_python_statement(spark, data_dir, name):
+    from pyspark.sql import functions as F
+
+    chk = V.checked_messages(tx_records(spark, root_of(data_dir, name)))
+    rows = chk.where("reason is null").select("*", F.unix_millis("event_ts").alias("ms")).collect()
+    for r in rows:
+        obj = parse(r.value)
+        for f in ("tx_id", "card_id", "merchant_id", "merchant_name", "category", "currency", "city", "status", "timestamp"):
+            assert r[f] == text(obj[f]), (f, r.value)
+        for f in ("amount", "lat", "lon"):
+            assert r[f] == float(obj[f]), (f, r.value)
+        assert r.ms == instant_ms(obj["timestamp"]), r.value
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_dump_lines_match_python_statement(spark, data_dir, name):
+    from cardpulse.sources import dumps as DU
+    from cardpulse.sources.tables import dump_lines
+
+    lines = dump_lines(spark, root_of(data_dir, name))
+    want = {}
+    for r in lines.collect():
+        if not r.line.strip():
+            continue
+        obj = parse(r.line)
+        if obj is None:
+            continue
+        value = text(obj["value"]) if "value" in obj else ""
+        ts = obj.get("ts_ms")
+        want[(r.path, r.line_no)] = (
+            r.path.rsplit("/", 1)[1][: -len(".jsonl")] if r.path.endswith(".jsonl") else r.path.rsplit("/", 1)[1],
+            text(obj.get("key")), value, int(ts) if is_number(ts) else 0,
+        )
+    got = {(r.path, r.line_no): (r.topic, r.key, r.value, r.ts_ms) for r in DU.dump_line_parse(lines).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_merchant_decode_matches_python_statement(spark, data_dir, name):
+    from cardpulse.operators import merchants as M
+    from cardpulse.sources.tables import merchant_records
+
+    recs = merchant_records(spark, root_of(data_dir, name))
+    raw = {(r.partition, r.offset): r.value for r in recs.collect()}
+    for r in M.merchant_record_decode(recs).collect():
+        v = raw[(r.partition, r.offset)]
+        obj = parse(v)
+        status = "deleted" if v is None else ("unreadable" if obj is None else "ok")
+        assert r.status == status
+        fields = [text(obj.get(f)) for f in ("merchant_id", "name", "category", "city")] if status == "ok" else [None] * 4
+        assert [r.merchant_id, r.name, r.category, r.city] == fields
