@@ -42,10 +42,11 @@ def velocity_threshold_sweep(dedup: DataFrame, rules: Rules = DEFAULT_RULES, low
     """Alerts and alerted cards each count threshold in [low, high] would give."""
     c = closed_minute_counts(dedup, rules)
     # each closed window counts for every threshold it reaches
-    reached = c.select(
+    # windows below the lowest threshold reach none (sequence would count down)
+    reached = c.where(F.col("count") >= low).select(
         "card_id",
         F.explode(F.sequence(F.lit(low), F.least(F.col("count").cast("int"), F.lit(high)))).alias("threshold"),
-    ).where(F.col("threshold") >= low)
+    )
     per_threshold = reached.groupBy("threshold").agg(
         F.count(F.lit(1)).alias("alerts"), F.count_distinct("card_id").alias("cards")
     )

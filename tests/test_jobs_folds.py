@@ -82,3 +82,12 @@ def test_catalog_history(spark, case):
         prev = (sig,)
     got = sorted((r.merchant_id, r.valid_from, r.deleted) for r in M.merchant_catalog_history(dec).collect())
     assert got == sorted((k, ts, d) for k, ts, d in want)
+
+
+def test_threshold_sweep(case):
+    _, _, dedup, _, drows = case
+    counts = folds.velocity(drows, threshold=1)
+    got = {r.threshold: (r.alerts, r.cards) for r in VE.velocity_threshold_sweep(dedup).collect()}
+    want = {k: (sum(1 for c in counts.values() if c >= k), len({card for (card, _), c in counts.items() if c >= k}))
+            for k in range(2, 11)}
+    assert got == want
