@@ -274,6 +274,7 @@ def hourly_fraud_report(spark, root):
 
 
 def incident_log_parse(spark, root):
+    configure(spark)
     return IN.incident_log_parse(S.incident_log(spark, root))
 
 
@@ -330,14 +331,17 @@ def heavy_hitter_cards_approx(spark, root):
 # -- dumps -------------------------------------------------------------------------
 
 def dump_line_parse(spark, root):
+    configure(spark)
     return DU.dump_line_parse(S.dump_lines(spark, root))
 
 
 def topic_replay_job(spark, root):
+    configure(spark)
     return DU.topic_replay(S.dump_lines(spark, root), RULES)
 
 
 def topic_message_counts(spark, root):
+    configure(spark)
     return DU.topic_message_counts(S.dump_lines(spark, root))
 
 
