@@ -185,12 +185,14 @@ def valid_transactions(checked: DataFrame) -> DataFrame:
 
 def dlq_reason_counts(checked: DataFrame) -> DataFrame:
     """Rejected messages per distinct reason, with their share of all messages."""
-    total = checked.select(F.count(F.lit(1))).scalar()
-    return (
-        checked.where(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .select("reason", "messages", (F.col("messages") / total).alias("share"))
+    from pyspark.sql import Window
+
+    # one pass: counts per reason, valid messages included as the null reason;
+    # the total is summed over that small table (one row per distinct reason)
+    per_reason = checked.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+    total = F.sum("messages").over(Window.partitionBy())
+    return per_reason.select("reason", "messages", (F.col("messages") / total).alias("share")).where(
+        F.col("reason").isNotNull()
     )
 
 

@@ -227,8 +227,8 @@ def merchant_risk_profile(spark, root):
 
 # -- alerts and reports --------------------------------------------------------
 
-def _feed(spark, root):
-    v = valid_table(spark, root)
+def _feed(spark, root, v=None):
+    v = valid_table(spark, root) if v is None else v
     return A.alert_feed(
         VE.velocity_alerts(deduplicated(spark, root, v), RULES),
         T.impossible_travel_alerts(v, RULES),
@@ -270,7 +270,8 @@ def _card_feed(spark, root):
 
 
 def hourly_fraud_report(spark, root):
-    return A.hourly_fraud_report(checked(spark, root), _feed(spark, root))
+    c = materialize(checked(spark, root))
+    return A.hourly_fraud_report(c, _feed(spark, root, V.valid_transactions(c)))
 
 
 def incident_log_parse(spark, root):
