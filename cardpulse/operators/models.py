@@ -115,6 +115,10 @@ def merchant_decline_baseline(valid: DataFrame, rules: Rules = DEFAULT_RULES, z_
 
 
 CARD_INCIDENTS = ["velocity_attack", "impossible_travel", "big_ticket"]
+# a payment belongs to an injected incident when its payload time lies in
+# [t - LABEL_BEFORE_S, t + LABEL_AFTER_S] of the incident's start t
+LABEL_BEFORE_S = 30
+LABEL_AFTER_S = 300
 
 
 def payment_features(valid: DataFrame, dedup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -141,21 +145,31 @@ def payment_features(valid: DataFrame, dedup: DataFrame, rules: Rules = DEFAULT_
         F.coalesce(F.col("_per_min"), F.lit(0)).cast("double").alias("f_per_minute"),
         F.log1p(F.col("prior_count")).alias("f_history"),
         (F.col("status") == "DECLINED").cast("double").alias("f_declined"),
+        # the rules' own verdicts, which a linear model cannot rebuild
+        F.coalesce((F.col("_per_min") >= rules.velocity_min_count).cast("double"), F.lit(0.0)).alias("f_burst"),
+        F.coalesce(((F.col("_km") > rules.travel_max_km) & (F.col("_dt") < rules.travel_max_ms)).cast("double"),
+                   F.lit(0.0)).alias("f_far"),
+        F.coalesce(((F.col("prior_count") >= rules.amount_min_history)
+                    & (F.col("amount") > rules.amount_factor * F.col("prior_mean"))).cast("double"), F.lit(0.0)).alias("f_big"),
     )
 
 
-FEATURES = ["f_amount_ratio", "f_speed", "f_per_minute", "f_history", "f_declined"]
+FEATURES = ["f_amount_ratio", "f_speed", "f_per_minute", "f_history", "f_declined", "f_burst", "f_far", "f_big"]
 
 
 def label_payments(features: DataFrame, incidents: DataFrame, valid: DataFrame) -> DataFrame:
-    """label 1 when the payment's card has an injected card incident whose
-    time is within [t - 5 min, t + 15 min] of the payment's payload time."""
+    """label 1 when the payment's card has an injected card incident starting
+    at t and the payment's payload time is within [t - 30 s, t + 5 min]: the
+    injected payments follow the incident's start (a burst within a minute,
+    a travel pair a few minutes apart, one large payment)."""
     inc = A.incident_times(incidents.where(F.col("incident").isin(*CARD_INCIDENTS)), valid).select(
         F.col("subject").alias("_card"), "t"
     ).distinct()
+    t_ms = F.unix_millis(inc["t"])
+    ev = F.unix_millis(features["event_ts"])
     hits = features.join(
-        inc, (features["card_id"] == inc["_card"]) & (features["event_ts"] >= inc["t"] - F.expr("INTERVAL 5 MINUTES"))
-        & (features["event_ts"] <= inc["t"] + F.expr("INTERVAL 15 MINUTES")), "left_semi",
+        inc, (features["card_id"] == inc["_card"]) & (ev >= t_ms - LABEL_BEFORE_S * 1000)
+        & (ev <= t_ms + LABEL_AFTER_S * 1000), "left_semi",
     ).select("partition", "offset", F.lit(1.0).alias("label"))
     return features.join(hits, ["partition", "offset"], "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 
