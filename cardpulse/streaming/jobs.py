@@ -103,17 +103,27 @@ def catalog_upserts(source: DataFrame, out: str) -> None:
     run_available(source.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
 
 
+COUNTS_SCHEMA = "type string, count long"
+
+
 def alert_counts(alert_tables: DataFrame, out: str) -> None:
     """Live alert counts per type over a stream of alert rows (``type``
-    column); the whole count table is rewritten at each micro-batch."""
+    column). Each micro-batch writes the whole count table as a new version
+    named by its batch id; readers take the newest complete version
+    (``read_alert_counts``), so they never see a half-written table, and a
+    replayed batch rewrites only its own version."""
     counts = alert_tables.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/table")
+        batch.write.mode("overwrite").parquet(f"{out}/table/v{batch_id:010d}")
 
     run_available(counts.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint")
 
 
+def read_alert_counts(spark: SparkSession, out: str) -> DataFrame:
+    return U.read_current(spark, f"{out}/table", COUNTS_SCHEMA)
+
+
 KEPT_SCHEMA = "partition int, offset long, card_id string, record_ts timestamp, record_ms long"
 ROWS_SCHEMA = "merchant_id string, record_ts timestamp, record_ms long, amount double, status string"
 
