@@ -13,6 +13,12 @@ BATCH_JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def no_cached_plans(spark):
+    # plans of cached frames from other tests would print inside these plans
+    spark.catalog.clearCache()
+
+
 def plan_of(df):
     df.count()  # settle adaptive plans
     return df._jdf.queryExecution().executedPlan().toString()
