@@ -1,9 +1,12 @@
-"""Per-card state functions for ``applyInPandasWithState``.
-
-They fold a card's rows of one micro-batch in offset order and emit, for
-every row, the state it was compared with (the stored position, or the
-earlier count and sum). The rule predicates are then the same Spark
-expressions as in batch.
+"""State functions for ``applyInPandasWithState``.
+
+Per card: the stored position and the earlier count and exact sum (emitted
+for every row, so the rule predicates stay the same Spark expressions as in
+batch), and the seen transaction ids. Per topic partition: the partition's
+stream time, which decides lateness, and the open minute windows. Per
+merchant: the open five-minute windows. Each function sorts a group's rows
+of the micro-batch by offset before folding them, since Spark does not order
+rows within a group.
 """
 
 from __future__ import annotations
