@@ -44,9 +44,9 @@ def dedup_transactions(valid: DataFrame, rules: Rules = DEFAULT_RULES, *, materi
     stats = rows.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("_n"), first.alias("_first"), F.max("_ms").alias("_last_ms")
     )
-    tagged = rows.join(stats, on=[rows[c].eqNullSafe(stats[c]) for c in PAIR], how="inner").select(
-        rows["*"], stats["_n"], stats["_first"]
-    )
+    # valid rows always carry both ids, so a plain equi-join keeps the
+    # aggregate's partitioning on (card_id, tx_id)
+    tagged = rows.join(stats, on=PAIR, how="inner").select(*rows.columns, "_n", "_first")
     is_first = (F.col("offset") == F.col("_first.o")) & (F.col("partition") == F.col("_first.p"))
     direct = tagged.where((F.col("_n") == 1) | is_first).drop("_n", "_first")
     # pairs with a copy more than the retention after their first row: the

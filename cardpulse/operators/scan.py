@@ -73,7 +73,9 @@ def running(
     upper = Window.currentRow if inclusive else -1
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows)
     hot = sizes.select(*[F.col(c).alias(f"_h_{c}") for c in by], F.lit(True).alias("_hot"))
-    tagged = df.join(hot, on=[df[c].eqNullSafe(hot[f"_h_{c}"]) for c in by], how="left").select(
+    # plain equality keeps the join on the window's own partitioning; a null
+    # group key never matches, so such a group is scanned as one ordinary group
+    tagged = df.join(hot, on=[df[c] == hot[f"_h_{c}"] for c in by], how="left").select(
         df["*"], F.coalesce(hot["_hot"], F.lit(False)).alias("_hot")
     )
     chunked = tagged.withColumn(
@@ -96,7 +98,7 @@ def running(
         F.col(CHUNK).alias("_c_chunk"),
         *[_reagg(s.kind, F.col(f"_tot_{s.name}")).over(w_chunks).alias(f"_carry_{s.name}") for s in specs],
     )
-    cond = [with_inner[c].eqNullSafe(carry[f"_c_{c}"]) for c in by] + [
+    cond = [with_inner[c] == carry[f"_c_{c}"] for c in by] + [
         with_inner[CHUNK] == carry["_c_chunk"]
     ]
     joined = with_inner.join(carry, on=cond, how="left")
