@@ -68,10 +68,6 @@ def merchant_catalog(decoded: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def _same(a, b):
-    return a.eqNullSafe(b)
-
-
 def merchant_catalog_history(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Validity intervals of each key's entry: consecutive records (offset
     order) with the same status and fields form one version.
@@ -154,7 +150,7 @@ def catalog_as_of(left: DataFrame, key: str, time_ms: str, changes: DataFrame, b
     last_change = F.when(F.col("_kind") == 1, F.struct(F.col("_b"), F.col("_last")))
     carried = marks.withColumn("_carry", F.max(last_change).over(wk)).where(F.col("_kind") == 0)
     per_bucket = carried.select("_k", "_b", F.col("_carry._last").alias("_carry")).join(inside, on=["_k", "_b"], how="left")
-    joined = lb.join(per_bucket, on=[lb[key].eqNullSafe(per_bucket["_k"]), lb["_b"] == per_bucket["_b"]], how="left")
+    joined = lb.join(per_bucket, on=[lb[key] == per_bucket["_k"], lb["_b"] == per_bucket["_b"]], how="left")
     hits = F.filter(F.coalesce(F.col("_inside"), F.array()), lambda x: x["t"] <= F.col(time_ms))
     chosen = F.when(F.size(hits) > 0, F.element_at(hits, -1)).otherwise(F.col("_carry"))
     return joined.select(lb["*"], chosen["e"].alias("_entry")).drop("_b")
@@ -247,7 +243,7 @@ def merchant_unknown_ids(valid: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("record_ts").alias("first_record_ts"),
         F.max("record_ts").alias("last_record_ts"),
     )
-    return used.join(catalog.select("merchant_id"), on=used["merchant_id"].eqNullSafe(catalog["merchant_id"]), how="left_anti")
+    return used.join(catalog.select("merchant_id"), on="merchant_id", how="left_anti")
 
 
 def merchant_profile_mismatch(valid: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -291,12 +287,8 @@ def merchant_risk_profile(window_stats: DataFrame, stats: DataFrame, catalog: Da
     emitted = stats.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("windows"), F.count_if("suspect").alias("suspect_windows")
     )
-    out = base.join(emitted, on=base["merchant_id"].eqNullSafe(emitted["merchant_id"]), how="left").select(
-        base["merchant_id"], "volume", "declined", "windows", "suspect_windows"
-    )
-    out = out.join(catalog.select("merchant_id", "name"), on=out["merchant_id"].eqNullSafe(catalog["merchant_id"]), how="left").select(
-        out["merchant_id"], catalog["name"], "volume", "declined", "windows", "suspect_windows"
-    )
+    out = base.join(emitted, on="merchant_id", how="left")
+    out = out.join(catalog.select("merchant_id", "name"), on="merchant_id", how="left")
     return out.select(
         "merchant_id", "name", "volume", "declined",
         (F.col("declined") / F.col("volume")).alias("decline_rate"),

@@ -133,7 +133,7 @@ def positions(df: DataFrame, group: str, order: list[Column | str]) -> DataFrame
         F.col(group).alias("_g"), F.col("_pid").alias("_gp"), "_first",
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
     )
-    joined = tagged.join(spans, on=[tagged[group].eqNullSafe(spans["_g"]), tagged["_pid"] == spans["_gp"]])
+    joined = tagged.join(spans, on=[tagged[group] == spans["_g"], tagged["_pid"] == spans["_gp"]])
     return joined.select(
         *[tagged[c] for c in df.columns],
         (F.col("_before") + F.col("_row") - F.col("_first")).alias("_pos"),
