@@ -81,3 +81,21 @@ def test_sliding_bursts_equal_fold(spark, raw, chunk):
     rules = Rules(scan_chunk_rows=chunk, velocity_min_count=2)
     got = {(r.partition, r.offset): r["count"] for r in VE.velocity_sliding_bursts(df, rules, span_ms=5 * 60000).collect()}
     assert got == folds.sliding(plain, span=5 * 60000, threshold=2)
+
+
+@SETTINGS
+@given(raw=st.lists(row, min_size=1, max_size=40), chunk=st.sampled_from([1, 4, 1 << 20]))
+def test_velocity_equals_fold(spark, raw, chunk):
+    from cardpulse.operators import velocity as VE
+
+    df, plain = frame(spark, raw)
+    rules = Rules(scan_chunk_rows=chunk, velocity_min_count=2)
+    kept = folds.dedup(plain)
+    drows = [r for r in plain if (r["partition"], r["offset"]) in kept]
+    want = folds.velocity(drows, threshold=2)
+    got = VE.velocity_alerts(D.dedup_transactions(df, rules), rules).collect()
+    start = {r.window_start: r for r in got}
+    assert len(got) == len(want)
+    for (card, ws), n in want.items():
+        text = datetime.fromtimestamp(ws / 1000, tz=timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+        assert any(r.card_id == card and r.window_start == text and r["count"] == n for r in got), (card, text, start)
