@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import bpe, jaccard_join, line_rules, mixing, quality, secrets, toxicity
+from cardpulse.llm import bpe, class_model, jaccard_join, line_rules, mixing, neighbours, quality, secrets, toxicity
 from cardpulse.sources.tables import table_path
 
 
@@ -86,3 +86,18 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.score(docs, model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest others of every twentieth embedding by inner product."""
+    return neighbours.nearest(_table(spark, root, "embeddings"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of each document, by a model of six sevenths of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model, vocabulary = class_model.fit(docs.where(_fold(7) != 2).select("text"))
+    return class_model.score(docs, model, vocabulary).select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram").alias("base_score"), "score",
+    )

@@ -191,6 +191,15 @@ def word_risks(labelled: DataFrame, model: np.ndarray, most_rows: int = 40_000,
     for word, risk in list(risks.items()):
         single = DOUBLED.sub(r"\1", word)
         risks[single] = max(risk, risks.get(single, 0.0))
+    # "1" may be an i or an l: what the channel reads in a disguised word counts like the word
+    signs = {x: sign for sign, letters in reversed(DISGUISES.items()) if len(letters) < 5 for x in letters}
+    forms = {}
+    for word, risk in risks.items():
+        if risk >= 0.5 and len(word) > 3:
+            changed = [word.replace(x, signs[x]) for x in set(word) & set(signs)]
+            forms |= dict.fromkeys([*changed, "".join(signs.get(x, x) for x in word)], risk)
+    for reading, risk in zip(Channel(model).restore(list(forms)), forms.values()):
+        risks.setdefault(reading, risk)
     return risks
 
 
