@@ -89,7 +89,7 @@ def incident_times(incidents: DataFrame, valid: DataFrame) -> DataFrame:
     """Incidents with their instant ``t``: the clock on the UTC date of the
     earliest payload time of the valid payments."""
     day = valid.select(F.min(F.to_date("event_ts"))).scalar()
-    t = F.to_timestamp(F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), F.col("clock")), "yyyy-MM-dd HH:mm:ss")
+    t = F.try_to_timestamp(F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), F.col("clock")), F.lit("yyyy-MM-dd HH:mm:ss"))
     return incidents.withColumn("t", t)
 
 

@@ -20,7 +20,9 @@ MONEY = "decimal(38,10)"
 
 
 def exact_money(amount: Column) -> Column:
-    return amount.try_cast(MONEY)
+    """The amount as a decimal; null where that would lose digits."""
+    exact = amount.try_cast(MONEY)
+    return F.when(exact.cast("double") == amount, exact)
 
 
 def history(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -68,6 +70,6 @@ def alerts_from_history(h: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         F.lit("big_ticket").alias("type"),
         "card_id", "amount",
         round_half_up(F.col("prior_mean"), 2).alias("average"),
-        round_half_up(F.col("amount") / F.col("prior_mean"), 1).alias("ratio"),
+        round_half_up(F.try_divide("amount", "prior_mean"), 1).alias("ratio"),
         "tx_id", "timestamp",
     )

@@ -25,10 +25,8 @@ def _versions(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(path):
         return []
     names = [st.getPath().getName() for st in fs.listStatus(path)]
-    return sorted(
-        n for n in names
-        if n.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))
-    )
+    done = [n for n in names if n[:1] == "v" and n[1:].isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
+    return sorted(done, key=lambda n: int(n[1:]))
 
 
 def read_current(spark: SparkSession, folder: str, schema: str) -> DataFrame:
