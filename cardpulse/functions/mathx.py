@@ -21,6 +21,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 def round_half_up(x: Column, digits: int) -> Column:
     """floor(x·10^d + 0.5) / 10^d in doubles; Spark's round() rounds the
-    decimal value instead and gives 1.01 for 1.005 where this gives 1.0."""
+    decimal value instead and gives 1.01 for 1.005 where this gives 1.0. Values too large to have such
+    decimals stay as they are."""
     scale = float(10**digits)
-    return F.floor(x * scale + 0.5).cast("double") / scale
+    return F.when(F.abs(x) * scale < 2.0**53, F.floor(x * scale + 0.5).cast("double") / scale).otherwise(x)

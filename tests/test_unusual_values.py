@@ -2,6 +2,7 @@
 
 from tests.conftest import T0_MS, envelopes, tx
 
+from cardpulse.functions.mathx import round_half_up
 from cardpulse.operators import amount, validation
 from cardpulse.plans import upserts
 
@@ -19,3 +20,10 @@ def test_versions_are_in_order_of_their_numbers(spark, tmp_path):
         spark.createDataFrame([(n,)], "n int").write.parquet(f"{tmp_path}/{name}")
     assert upserts.read_current(spark, str(tmp_path), "n int").first()["n"] == 2
     assert upserts._commit(spark.range(1), str(tmp_path)).endswith("v100001")
+
+
+def test_large_values_are_not_rounded(spark):
+    values = [1e18, 2e30, -1e18, 2.345, None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = [r[0] for r in rows.orderBy("i").select(round_half_up(rows["x"], 2)).collect()]
+    assert got == [1e18, 2e30, -1e18, 2.35, None]
