@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all time arithmetic and text, AQE for
 # runtime re-planning (partition coalescing, skew-join splitting, broadcast
@@ -74,23 +74,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    if "://" in root:
-        # remote file systems create folders on write; a unique suffix suffices
-        import uuid
+    """A new, unique folder name under the checkpoint root for one job run;
+    the first write creates it, on whatever file system the root is."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
 
-
-def materialize(df):
-    """Write a frame to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame as Parquet under the checkpoint root and read it back.
 
     Used where one input feeds several passes (the validated table, the rows
-    of a de-duplication): the work is done once, the lineage is cut, and the
-    files survive the loss of an executor.
+    of a de-duplication): the work is done once, each pass reads only its own
+    columns, and the files survive the loss of an executor. Nothing of the old
+    plan is kept, so plans stay small in loops. The files stay until the
+    folder's owner clears it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
