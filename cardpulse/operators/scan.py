@@ -1,17 +1,15 @@
 """Running (prefix) aggregates in arrival order that stay parallel under skew.
 
 A window partitioned by card or by topic partition would put a hot card, or
-a whole partition, into one task. Instead the rows of every hot group (one
-with more than ``chunk_rows`` rows, found by a grouped count combined
-map-side; there are at most rows / ``chunk_rows`` of them) are cut into
-chunks of at most ``chunk_rows`` consecutive offsets:
+a whole partition, into one task. Instead the rows of every group are cut
+into chunks of ``chunk_rows`` consecutive offsets:
 
 1. a window per (group, chunk) gives the aggregate of the earlier rows of the
-   same chunk; other groups form a single chunk, a plain window;
-2. for hot groups only, a grouped aggregate gives one total per chunk, and a
-   window over those totals (one small row per chunk) gives what earlier
-   chunks carry in;
-3. a join on (group, chunk) with that small carry table completes each row.
+   same chunk; chunks of one group go to different tasks;
+2. a grouped aggregate, combined map-side, gives one total per chunk, and a
+   window over those totals gives what earlier chunks carry in;
+3. a join on (group, chunk) with that carry table, which leaves out the first
+   chunk of each group, completes each row.
 
 Supported kinds are associative: ``max`` (of any orderable value, structs
 included, nulls ignored), ``sum`` and ``count``.
@@ -20,6 +18,8 @@ included, nulls ignored), ``sum`` and ``count``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,33 +71,33 @@ def running(
     row, in ascending ``order`` (a long column, e.g. the offset)."""
     tiebreak = tiebreak or []
     upper = Window.currentRow if inclusive else -1
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows)
-    hot = sizes.select(*[F.col(c).alias(f"_h_{c}") for c in by], F.lit(True).alias("_hot"))
     # plain equality keeps the join on the window's own partitioning; a null
-    # group key never matches, so such a group is scanned as one ordinary group
-    tagged = df.join(hot, on=[df[c] == hot[f"_h_{c}"] for c in by], how="left").select(
-        df["*"], F.coalesce(hot["_hot"], F.lit(False)).alias("_hot")
-    )
-    chunked = tagged.withColumn(
-        CHUNK, F.when(F.col("_hot"), F.expr(f"`{order}` div {int(chunk_rows)}")).otherwise(F.lit(0).cast("long"))
+    # group key never matches a carried value, so such a group is one chunk
+    known = reduce(and_, [F.col(c).isNotNull() for c in by])
+    chunked = df.withColumn(
+        CHUNK, F.when(known, F.expr(f"`{order}` div {int(chunk_rows)}")).otherwise(F.lit(0).cast("long"))
     )
+    # rows that arrive partitioned by the group alone would satisfy the window
+    # as they are and leave a hot group in one task
+    dealt = chunked.repartition(*by, CHUNK)
     w_in = (
         Window.partitionBy(*by, CHUNK)
         .orderBy(order, *tiebreak)
         .rowsBetween(Window.unboundedPreceding, upper)
     )
-    with_inner = chunked.select(
+    with_inner = dealt.select(
         "*", *[_agg(s.kind, s.value).over(w_in).alias(f"_in_{s.name}") for s in specs]
     )
-    totals = chunked.where("_hot").groupBy(*by, CHUNK).agg(
+    totals = chunked.groupBy(*by, CHUNK).agg(
         *[_agg(s.kind, s.value).alias(f"_tot_{s.name}") for s in specs]
     )
     w_chunks = Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *[F.col(c).alias(f"_c_{c}") for c in by],
         F.col(CHUNK).alias("_c_chunk"),
+        F.count(F.lit(1)).over(w_chunks).alias("_earlier"),
         *[_reagg(s.kind, F.col(f"_tot_{s.name}")).over(w_chunks).alias(f"_carry_{s.name}") for s in specs],
-    )
+    ).where("_earlier > 0")
     cond = [with_inner[c] == carry[f"_c_{c}"] for c in by] + [
         with_inner[CHUNK] == carry["_c_chunk"]
     ]

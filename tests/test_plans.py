@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardpulse.operators.scan import Running, running
 from cardpulse.plans import jobs, pipeline
 
 BATCH_JOBS = [
@@ -61,6 +63,23 @@ def test_no_window_over_a_whole_partition_or_card(spark, data_dir):
     assert row_windows and all("_scan_chunk" in s for s in row_windows)
 
 
+def test_a_hot_group_is_scanned_by_several_tasks(spark):
+    # nine tenths of the rows share one key, and the rows arrive partitioned by
+    # that key, as after a join too large for a broadcast
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(10_000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("card"), "id")
+        scanned = running(rows.repartition("card"), ["card"], "id", [Running("n", "count")], inclusive=True, chunk_rows=500)
+        seen = scanned.where("card = 1").select("id", "n", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [r.n for r in sorted(seen, key=lambda r: r.id)] == list(range(1, 9_001))
+    assert len({r.task for r in seen}) >= 4
+
+
 def test_hourly_report_validates_once(spark, data_dir):
     df = jobs.hourly_fraud_report(spark, f"{data_dir}/sf0.001")
     assert plan_of(df).count("parseJson") == 0  # it reads the table written once
