@@ -183,17 +183,12 @@ def valid_transactions(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*VALID_COLUMNS)
 
 
-def dlq_reason_counts(checked: DataFrame) -> DataFrame:
-    """Rejected messages per distinct reason, with their share of all messages."""
-    from pyspark.sql import Window
-
-    # one pass: counts per reason, valid messages included as the null reason;
-    # the total is summed over that small table (one row per distinct reason)
-    per_reason = checked.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
-    total = F.sum("messages").over(Window.partitionBy())
-    return per_reason.select("reason", "messages", (F.col("messages") / total).alias("share")).where(
-        F.col("reason").isNotNull()
-    )
+def dlq_reason_counts(checked: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rejected messages per distinct reason, with their share of all
+    ``messages``, whose number comes from a count that parses nothing."""
+    total = messages.select(F.count(F.lit(1))).scalar()
+    rejected = checked.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+    return rejected.select("reason", "messages", (F.col("messages") / total).alias("share"))
 
 
 def rejection_rate_per_minute(checked: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def valid_transactions(spark, root):
 
 
 def dlq_reason_counts(spark, root):
-    return V.dlq_reason_counts(checked(spark, root))
+    return V.dlq_reason_counts(checked(spark, root), S.tx_records(spark, root))
 
 
 def rejection_rate_per_minute(spark, root):
