@@ -14,7 +14,7 @@ from cardpulse.operators import windows as W
 from tests.conftest import BRUXELLES, NEW_YORK, PARIS, T0_MS, envelopes, tx
 
 S, MIN = 1000, 60_000
-COLD = ("card-cold", tx("card-cold", "tx-cold", ts_ms=T0_MS + 5 * MIN), T0_MS + 5 * MIN)
+COLD = ("card-later", tx("card-later", "tx-later", ts_ms=T0_MS + 5 * MIN), T0_MS + 5 * MIN)
 
 
 def valid_of(spark, recs):
@@ -27,8 +27,8 @@ def velocity(spark, recs):
 
 
 def test_five_in_forty_seconds(spark):
-    recs = [("card-hot", tx("card-hot", f"tx-{i}", ts_ms=T0_MS + i * 10 * S), T0_MS + i * 10 * S) for i in range(5)]
-    assert velocity(spark, recs + [COLD]) == [("card-hot", 5)]
+    recs = [("card-burst", tx("card-burst", f"tx-{i}", ts_ms=T0_MS + i * 10 * S), T0_MS + i * 10 * S) for i in range(5)]
+    assert velocity(spark, recs + [COLD]) == [("card-burst", 5)]
 
 
 def test_four_and_a_repeat(spark):
@@ -75,7 +75,7 @@ def test_travel_boundaries(spark, dt, alert):
     assert len(got) == (1 if alert else 0)
     if got:
         assert got[0].from_city == "Paris" and got[0].to_city == "New York" and got[0].distance_km > 5800
-        assert got[0].from_ts == "2026-07-16T10:00:00Z"
+        assert got[0].from_ts == "2025-03-04T08:00:00Z"
 
 
 def test_late_payload_neither_compared_nor_stored(spark):
@@ -139,7 +139,7 @@ def test_merchant_enrichment_and_deletion(spark):
 
 
 def test_summary_has_no_empty_types(spark):
-    recs = [("card-hot", tx("card-hot", f"tx-{i}", ts_ms=T0_MS + i * 10 * S), T0_MS + i * 10 * S) for i in range(5)]
+    recs = [("card-burst", tx("card-burst", f"tx-{i}", ts_ms=T0_MS + i * 10 * S), T0_MS + i * 10 * S) for i in range(5)]
     v = valid_of(spark, recs + [COLD])
     feed = A.alert_feed(VE.velocity_alerts(D.dedup_transactions(v)), T.impossible_travel_alerts(v),
                         AM.big_ticket_alerts(v), M.merchant_stats(v, M.merchant_record_decode(envelopes(spark, [], "m"))))

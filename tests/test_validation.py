@@ -65,7 +65,7 @@ def test_integer_card_id_text(spark):
 
 
 @pytest.mark.parametrize("amount,reason", [
-    ("23.44", "amount: type invalide"), (True, "amount: type invalide"), (0, "amount <= 0"),
+    ("57.9", "amount: type invalide"), (True, "amount: type invalide"), (0, "amount <= 0"),
     (-1, "amount <= 0"), (5, None), (1e9, None),
 ])
 def test_amount(spark, amount, reason):
