@@ -10,6 +10,7 @@ then scored by how often each one occurs in toxic and in clean documents.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ _SEPARATOR = r"[ \t.\-_*~]"
 TOKEN = regex.compile(
     rf"(?<![^\s])[\p{{L}}\d@$!|+](?:{_SEPARATOR}{{1,3}}[\p{{L}}\d@$!|+]){{2,}}(?![^\s.,!?])|[^\s]+"
 )
+#: a token that can be part of single characters in a row
+SINGLE = regex.compile(rf"{_SEPARATOR}*(?:[\p{{L}}\d@$!|+](?:[.,!?\-_*~]|$)|$)")
+SEPARATORS = regex.compile(_SEPARATOR)
 PLAIN = regex.compile(r"\p{L}+")
 DOUBLED = regex.compile(r"(.)\1+")
 EDGE = regex.compile(r"^[^\p{L}\d@$]+|[^\p{L}\d]+$")
@@ -110,26 +114,40 @@ class Channel:
         return out
 
 
+def _spaced(tokens: list[str], single: dict[str, int]) -> bool:
+    """Whether three or more single characters stand in a row, in several of
+    ``tokens``; ``single`` has the characters of each token that can be part."""
+    last, length = -2, 0
+    for i in [i for i, token in enumerate(tokens) if token in single]:
+        length = single[tokens[i]] + (length if i == last + 1 else 0)
+        if length >= 3 and i == last + 1:
+            return True
+        last = i
+    return False
+
+
 def restored_words(texts: list[str | None], channel: Channel) -> list[list[str]]:
-    """The words of each text in lower case, disguised ones restored."""
-    found, suspects = [], {}
-    for text in texts:
-        words: list[str] = []
-        for token in TOKEN.findall((text or "").lower()):
-            if token.isalpha():
-                if len(token) < 3 or not SUSPECT.search(token):
-                    words.append(token)
-                    continue
-            core = EDGE.sub("", token)
+    """The words of each text in lower case, disguised ones restored. Each
+    distinct token is read once."""
+    lowered = [(text or "").lower() for text in texts]
+    found = [text.split() for text in lowered]
+    single = {token: len(SEPARATORS.sub("", token)) for token in set().union(*found) if SINGLE.match(token)}
+    found = [TOKEN.findall(text) if _spaced(tokens, single) else tokens for text, tokens in zip(lowered, found)]
+    read: dict[str, list[str]] = {}
+    suspects: dict[str, list[tuple[list[str], int]]] = {}
+    for token in set().union(*found):
+        words = read[token] = []
+        for part in [token] if token.isalpha() else TOKEN.findall(token):
+            core = part if part.isalpha() else EDGE.sub("", part)
             if SUSPECT.search(core) or " " in core:
-                suspects[core] = core
-                words.append("\0" + core)
+                suspects.setdefault(core, []).append((words, len(words)))
+                words.append(core)
             else:
-                words += PLAIN.findall(core)
-        found.append(words)
-    keys = list(suspects)
-    suspects = dict(zip(keys, channel.restore(keys)))
-    return [[suspects[w[1:]] if w[0] == "\0" else w for w in words] for words in found]
+                words += [part] if part.isalpha() else PLAIN.findall(core)
+    for places, word in zip(suspects.values(), channel.restore(list(suspects))):
+        for words, i in places:
+            words[i] = word
+    return [list(chain.from_iterable(map(read.__getitem__, tokens))) for tokens in found]
 
 
 def character_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
