@@ -137,6 +137,7 @@ def _pairs(table: pa.Table, crowd: int, t: Threshold) -> pa.Table:
     low, node, size = low[order], node[order], size[order]
     once = np.r_[True, (low[1:] != low[:-1]) | (node[1:] != node[:-1])]
     low, node, size = low[once], node[once], size[once]
+    few, size = size < 0, np.abs(size)
     first = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
     count = np.diff(np.r_[first, len(low)])
     left, right = [], []
@@ -159,10 +160,11 @@ def _pairs(table: pa.Table, crowd: int, t: Threshold) -> pa.Table:
     crowded = pa.table({
         "a": node[many], "b": pa.nulls(int(many.sum()), pa.int64()), "size_a": size[many],
         "size_b": pa.nulls(int(many.sum()), pa.int32()), "shared": pa.nulls(int(many.sum()), pa.int32()),
+        "few": pa.nulls(int(many.sum()), pa.bool_()),
         "signature": low[many].astype(np.int64) + (table.column("bucket")[0].as_py() << 32 if len(low) else 0),
     })
     found = pa.table({
-        "a": node[a], "b": node[b], "size_a": size[a], "size_b": size[b], "shared": shared,
+        "a": node[a], "b": node[b], "size_a": size[a], "size_b": size[b], "shared": shared, "few": few[a] & few[b],
         "signature": pa.nulls(len(a), pa.int64()),
     })
     return pa.concat_tables([found, crowded])
@@ -239,16 +241,19 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _crowded_pairs(crowds: DataFrame, groups: DataFrame) -> DataFrame:
-    """In every crowd, its members outside the group of its first member, each
-    with all members of other groups."""
+    """In every crowd, its members outside the group of its smallest member,
+    each with all members of other groups."""
     own = groups.select(F.col("node").alias("a"), "root")
-    members = materialize(crowds.join(own, "a", "left").select("signature", "a", F.coalesce("root", "a").alias("root"), "size_a"))
-    head = members.groupBy("signature").agg(F.min_by("root", "a").alias("head"), F.min("root").alias("r1"), F.max("root").alias("r2"))
+    members = materialize(crowds.join(own, "a", "left").select("signature", "a", F.coalesce("root", "a").alias("root"), "size_a", "most_a"))
+    head = members.groupBy("signature").agg(
+        F.min_by("root", F.struct("size_a", "a")).alias("head"), F.min("root").alias("r1"), F.max("root").alias("r2")
+    )
     head = head.where("r1 <> r2").select("signature", "head")
     split = members.join(head, "signature")
-    outside = split.where("root <> head").select("signature", F.col("a").alias("b"), F.col("root").alias("root_b"), F.col("size_a").alias("size_b"))
+    outside = split.where("root <> head").select("signature", *[F.col(c).alias(f"{c[:-1]}b") for c in ("size_a", "most_a")],
+                                                 F.col("a").alias("b"), F.col("root").alias("root_b"))
     met = split.join(outside, "signature").where("root <> root_b and (root = head or a < b)")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "size_a", "size_b")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "size_a", "size_b", "most_a", "most_b")
 
 
 def similar_groups(
@@ -273,50 +278,60 @@ def similar_groups(
 
     def described(batches):
         for batch in slices(batches, "text"):
-            sizes, keys, combined = [], [], []
+            sizes, keys, common, combined = [], [], [], []
             for x in shingle_sets(words_of(batch.column("text")), words):
                 sizes.append(len(x))
                 keys.append(_key(x) if len(x) else None)
                 rare, often, missing = _prefixes(x, frequent.value, bits, t)
+                common.append(len(often))
                 combined.append(np.r_[mix(rare), _combinations(often, missing, len(x), t)].astype(np.int64) if missing else None)
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"), "n_shingles": pa.array(sizes, pa.int64()),
-                "node": pa.array(keys, pa.int64()), "combined": pa.array(combined, pa.list_(pa.int64())),
+                "node": pa.array(keys, pa.int64()), "common": pa.array(common, pa.int32()),
+                "combined": pa.array(combined, pa.list_(pa.int64())),
             })
 
     def indexed(batches):
         for sets in _sets(batches, words):
-            rare = [_prefixes(x, frequent.value, bits, t)[0] for _, x in sets]
+            found = [_prefixes(x, frequent.value, bits, t) for _, x in sets]
+            rare = [x for x, _, _ in found]
             n = [len(x) for x in rare]
+            # a negative size marks a set with too few rare shingles
+            sizes = [-len(x) if missing else len(x) for (_, x), (_, _, missing) in zip(sets, found)]
             if sum(n):
                 yield _dealt(
                     bits, np.concatenate(rare), node=np.repeat(np.array([k for k, _ in sets], np.int64), n),
-                    size=np.repeat(np.array([len(x) for _, x in sets], np.int32), n),
+                    size=np.repeat(np.array(sizes, np.int32), n),
                 )
 
-    nodes = materialize(texts.mapInArrow(described, "id long, n_shingles long, node long, combined array<long>"))
+    nodes = materialize(texts.mapInArrow(described, "id long, n_shingles long, node long, common int, combined array<long>"))
     single = texts.select("text").mapInArrow(indexed, "bucket long, low binary, node binary, size binary")
     met = materialize(single.groupBy("bucket").applyInArrow(
-        lambda table: _pairs(table, crowd, t), "a long, b long, size_a int, size_b int, shared int, signature long"
+        lambda table: _pairs(table, crowd, t), "a long, b long, size_a int, size_b int, shared int, few boolean, signature long"
     ))
     total, larger = F.col("size_a") + F.col("size_b"), F.greatest("size_a", "size_b")
     shared = F.ceil(F.lit(percent) * total / F.lit(100 + percent)) - F.ceil(F.lit(percent) * larger / F.lit(100)) + 1
     pairs = materialize(
         met.where("b is not null").groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
-        .where(F.col("shared") >= shared).select("a", "b", "shared")
+        .agg(*[F.first(c).alias(c) for c in ("size_a", "size_b", "few")], F.sum("shared").alias("shared"))
+        .where(F.col("few") | (F.col("shared") >= shared)).select("a", "b", "shared")
     )
-    crowds = materialize(met.where("b is null").select("signature", "a", "size_a").union(
-        nodes.where("combined is not null").select(F.explode("combined").alias("signature"), F.col("node").alias("a"), F.col("n_shingles").cast("int"))
+    # sets that meet in a combination and share no rare shingle can share their
+    # frequent ones at most; those that meet in a rare one can share all
+    crowds = materialize(met.where("b is null").select("signature", "a", "size_a", F.col("size_a").alias("most_a")).union(
+        nodes.where("combined is not null")
+        .select(F.explode("combined").alias("signature"), F.col("node").alias("a"), F.col("n_shingles").cast("int"), "common")
     ).distinct())
 
-    heads = crowds.groupBy("signature").agg(F.min("a").alias("head"), F.max("a").alias("last")).where("head <> last")
+    # the smallest set of a crowd has the least of its own, so most are close to it
+    heads = crowds.groupBy("signature").agg(F.min(F.struct("size_a", "a")).alias("head"), F.count("*").alias("n")).where("n > 1")
     first = pairs.groupBy("b").agg(F.max_by("a", "shared").alias("a")).select("a", "b").union(
-        crowds.join(heads, "signature").where("a <> head").groupBy(F.col("a").alias("b")).agg(F.min("head").alias("a")).select("a", "b")
+        crowds.join(heads.select("signature", "head"), "signature").where("a <> head.a")
+        .groupBy(F.col("a").alias("b")).agg(F.min("head").alias("head")).select("head.a", "b")
     ).distinct()
     links = _verified(materialize(first), texts, nodes, words, t)
     groups = components(links)
-    fits = F.lit(100) * F.least("size_a", "size_b") >= F.lit(percent) * F.greatest("size_a", "size_b")
+    fits = F.lit(100 + percent) * F.least("most_a", "most_b") >= F.lit(percent) * total
     rest = _apart(pairs, groups).union(_crowded_pairs(crowds, groups).where(fits).select("a", "b")).distinct()
     groups = components(links.union(_verified(materialize(rest), texts, nodes, words, t)))
 
