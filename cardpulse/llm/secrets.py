@@ -94,7 +94,7 @@ def secret_spans(text: Column, ratios: list[float], least: float = 0.7) -> Colum
     code points with the end exclusive. A null text has none.
 
     A token is random if its mean log-likelihood ratio is at least ``least``;
-    tokens that overlap a pattern's match are left to that.
+    tokens that the patterns' matches cover completely are left to those.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
     known = F.concat(
@@ -109,8 +109,13 @@ def secret_spans(text: Column, ratios: list[float], least: float = 0.7) -> Colum
         return total["sum"] >= F.length(token) * least
 
     guessed = _spans(text, "random", CANDIDATE, is_random)
-    apart = F.filter(guessed, lambda g: ~F.exists(known, lambda k: (k["start"] < g["end"]) & (g["start"] < k["end"])))
-    return F.array_sort(F.concat(known, apart))
+    ordered = F.array_sort(known)
+
+    def covered(g: Column) -> Column:
+        reached = F.aggregate(ordered, g["start"], lambda at, k: F.when(k["start"] <= at, F.greatest(at, k["end"])).otherwise(at))
+        return reached >= g["end"]
+
+    return F.array_sort(F.concat(known, F.filter(guessed, lambda g: ~covered(g))))
 
 
 def with_spans(docs: DataFrame, ratios: list[float], name: str = "secrets") -> DataFrame:

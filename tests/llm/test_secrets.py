@@ -41,3 +41,14 @@ def test_random_strings_are_told_from_identifiers(spark):
     spans = secrets.with_spans(odd, ratios).first()["secrets"]
     assert [(s["kind"], s["start"]) for s in spans] == [("random", 40)]
     assert secrets.train(secrets.samples(docs.limit(0))) == [0.0] * secrets.STATES**2
+
+
+def test_a_known_part_does_not_hide_the_rest_of_a_token(spark):
+    digits, rest = "1784140582230491", "uQ7xK2mZp9Lw4Rt8VbN3cY6dHs5Gf1Jk0TaXeWqz"  # made up for the test
+    words = "the customer account service handler returns every pending transaction request for further validation".split()
+    docs = spark.createDataFrame([(" ".join(random.Random(i).choices(words, k=60)),) for i in range(50)], "text string")
+    texts = spark.createDataFrame([(f"use {digits}-{rest} here",), (f"use {digits}{digits} here",)], "text string")
+    found = secrets.with_spans(texts, secrets.train(secrets.samples(docs)))
+    whole, known = found.withColumn("clean", secrets.redact(found["text"], found["secrets"])).collect()
+    assert whole["clean"] == known["clean"] == "use [SECRET] here"
+    assert [s["kind"] for s in whole["secrets"]] == ["hex", "random"] and [s["kind"] for s in known["secrets"]] == ["hex"]
