@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product, from balanced posting lists.
 
 A bounded sample is halved until the parts are small; their means are the
-centroids of the lists. A graph of near centroids, held in memory, is searched
-for the lists of a vector. Vectors near a boundary go to several lists, and a
-query reads the lists whose distance is within a ratio of the nearest one.
+centroids of the lists. They are few enough to compare each vector with all of
+them. Vectors near a boundary go to several lists, and a query reads the lists
+whose distance is within a ratio of the nearest one.
 Equal vectors are searched once, so copies add no work.
 """
 
@@ -44,18 +44,15 @@ def halves(x: np.ndarray, size: int) -> list[np.ndarray]:
 
 @dataclass
 class Lists:
-    """Centroids, the near ones of each, and the norm that vectors are raised to."""
+    """Centroids, and the norm that vectors are raised to."""
 
     centroids: np.ndarray
-    near: np.ndarray
     norm: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, norm: float, size: int, degree: int = 24) -> Lists:
+    def fit(cls, sample: np.ndarray, norm: float, size: int) -> Lists:
         x = cls.raised(sample, norm)
-        centroids = np.array([x[p].mean(0) for p in halves(x, size)])
-        distance = (centroids**2).sum(1) - 2 * centroids @ centroids.T
-        return cls(centroids, np.argsort(distance, 1)[:, : degree + 1], norm)
+        return cls(np.array([x[p].mean(0) for p in halves(x, size)]), norm)
 
     @staticmethod
     def raised(x: np.ndarray, norm: float) -> np.ndarray:
@@ -64,21 +61,10 @@ class Lists:
         return np.c_[x, np.sqrt(np.maximum(0.0, norm**2 - (x**2).sum(1)))] / norm
 
     def search(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroids of each row found by walking the graph from
-        evenly spread ones, and their squared distances."""
-        n, k = len(x), len(self.centroids)
-        width = min(width, k)
-        found = np.tile(np.linspace(0, k - 1, width).astype(int), (n, 1))
-        while True:
-            ids = np.sort(np.c_[found, self.near[found[:, : max(4, width // 4)]].reshape(n, -1)], 1)
-            again = np.c_[np.zeros(n, bool), ids[:, 1:] == ids[:, :-1]]
-            distance = ((x[:, None] - self.centroids[ids]) ** 2).sum(2)
-            distance[again] = np.inf
-            best = np.argsort(distance, 1, kind="stable")[:, :width]
-            new = np.take_along_axis(ids, best, 1)
-            if (new == found).all():
-                return new, np.take_along_axis(distance, best, 1)
-            found = new
+        """The nearest centroids of each row, and their squared distances."""
+        distance = (x**2).sum(1)[:, None] + (self.centroids**2).sum(1) - 2 * x @ self.centroids.T
+        best = np.argsort(distance, 1, kind="stable")[:, :width]
+        return best, np.maximum(0.0, np.take_along_axis(distance, best, 1))
 
 
 def nearest(
@@ -90,7 +76,9 @@ def nearest(
 
     Ties go to the smaller id. Null, zero and non-finite vectors take no part,
     nor do rows without an id; a repeated row is one row. Centroids are fitted
-    to about ``sample_rows`` vectors; all are indexed.
+    to about ``sample_rows`` vectors; all are indexed. A query reads up to
+    ``probes`` lists, or more where there are many lists: neighbours of evenly
+    spread vectors lie in ever more of them.
     """
     v = F.col(vector_column).cast("array<double>")
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), v.alias("v")).where("id is not null and v is not null")
@@ -110,7 +98,9 @@ def nearest(
     part = distinct.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) <= min(1.0, sample_rows / total) * (1 << 20))
     sample = np.array([r["v"] for r in part.select("v").collect()] or [distinct.first()["v"]])
     size = max(16, int(len(sample) / (2 * total**0.5)))
-    sent = vectors.sparkSession.sparkContext.broadcast(Lists.fit(sample, norm, size))
+    index = Lists.fit(sample, norm, size)
+    probes = max(probes, int(3 * len(index.centroids) ** 0.5))
+    sent = vectors.sparkSession.sparkContext.broadcast(index)
 
     def listed(width: int, ratio: float, query: bool):
         def lists(batches):
@@ -120,8 +110,8 @@ def nearest(
                     part = batch.slice(i, 128)
                     x = np.array(part.column("v").to_pylist())
                     raised = np.c_[x / np.linalg.norm(x, axis=1)[:, None], np.zeros(len(x))] if query else index.raised(x, index.norm)
-                    found, distance = index.search(raised, max(16, width))
-                    row, at = np.nonzero(distance[:, :width] <= ratio**2 * distance[:, :1] + 1e-12)
+                    found, distance = index.search(raised, width)
+                    row, at = np.nonzero(distance <= ratio**2 * distance[:, :1] + 1e-12)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found[row, at], pa.int32()), part.column("key").take(pa.array(row)), part.column("v").take(pa.array(row))], ["list", "key", "v"]
                     )

@@ -3,14 +3,16 @@
 import os
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from cardpulse.llm.neighbours import nearest
 
 
-def brute(rows, k=20):
+def brute(rows, k=20, every=20):
     ids, x = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], float)
     out = {}
-    for i in np.flatnonzero(ids % 20 == 0):
+    for i in np.flatnonzero(ids % every == 0):
         s = x @ x[i]
         out[int(ids[i])] = [int(ids[j]) for j in np.lexsort((ids, -s.round(12))) if j != i][:k]
     return out
@@ -29,6 +31,16 @@ def test_recall(spark):
     assert recall(nearest(table).collect(), brute(rows)) >= 0.9
 
 
+@pytest.mark.parametrize("n", [20_000, 200_000])
+def test_recall_holds_as_evenly_spread_vectors_grow_in_number(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, 64 * n + 1, 64), pa.int32()), pa.array(x.ravel()))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": lists}))
+    every = n // 100
+    assert recall(nearest(table, every=every).collect(), brute(list(enumerate(x)), every=every)) >= 0.9
+
+
 def test_copies_and_odd_rows(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=4).tolist()) for i in range(60)] + [(i, [1.0, 2.0, 0.0, 0.5]) for i in range(60, 200)]
