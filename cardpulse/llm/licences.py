@@ -70,17 +70,19 @@ def notice(text: Column, templates: dict[str, str] = TEMPLATES, least: float = 0
     return F.when(best["score"] >= least, best)
 
 
-def scan(files: DataFrame, path_column: str = "path", text_column: str = "text") -> DataFrame:
-    """``path, own, score, licence, inherited_from`` for each row of ``files``.
+def scan(files: DataFrame, path_column: str = "path", text_column: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
+    """``path, own, score, licence, inherited_from`` for each row of ``files``,
+    after its ``carried`` columns.
 
     ``own`` is the licence that the text itself states. Without one,
     ``licence`` comes from the licence file in the nearest folder upwards
     (the best match, if there are several). Null texts state nothing, and a
     null path inherits nothing; repeated rows are judged one by one.
     """
-    found = files.select(F.col(path_column).alias("path"), notice(F.col(text_column).cast("string")).alias("best"))
+    row = F.struct(F.lit(True).alias("_"), *carried).alias("row")
+    found = files.select(row, F.col(path_column).alias("path"), notice(F.col(text_column).cast("string")).alias("best"))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    found = found.select("path", folder.alias("folder"), F.col("best.score").alias("score"), F.col("best.licence").alias("own"))
+    found = found.select("row", "path", folder.alias("folder"), F.col("best.score").alias("score"), F.col("best.licence").alias("own"))
     given = found.where(F.col("path").rlike(LICENCE_FILE) & F.col("own").isNotNull())
     given = given.groupBy(F.col("folder").alias("above")).agg(F.max_by("own", F.struct("score", "own")).alias("passed_on"))
     names = F.split("folder", "/")
@@ -88,6 +90,6 @@ def scan(files: DataFrame, path_column: str = "path", text_column: str = "text")
     steps = found.select("folder").where("folder is not null").distinct().select("folder", F.explode(F.array_distinct(above)).alias("above"))
     nearest = steps.join(given, "above").groupBy("folder").agg(F.max_by(F.struct("above", "passed_on"), F.length("above")).alias("from"))
     return found.join(nearest, "folder", "left").select(
-        "path", "own", "score", F.coalesce("own", "from.passed_on").alias("licence"),
+        *[F.col("row")[name].alias(name) for name in carried], "path", "own", "score", F.coalesce("own", "from.passed_on").alias("licence"),
         F.when(F.col("own").isNull(), F.col("from.above")).alias("inherited_from"),
     )

@@ -18,3 +18,10 @@ def test_scan(spark):
         ("top", "Apache-2.0", None), ("ab/five.txt", None, None),
     ], key=lambda x: x)
     assert licences.scan(table.limit(0)).count() == 0
+
+
+def test_further_columns_are_carried_along(spark):
+    files = spark.createDataFrame([(5, "a/LICENSE", "Released under the MIT License", 2.0), (6, "a/LICENSE", "plain", 3.0)], "id long, path string, text string, folder double")
+    found = licences.scan(files, carried=("id", "folder"))
+    assert found.columns == ["id", "folder", "path", "own", "score", "licence", "inherited_from"]
+    assert sorted((r["id"], r["folder"], r["own"]) for r in found.collect()) == [(5, 2.0, "MIT"), (6, 3.0, None)]
