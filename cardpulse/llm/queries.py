@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import bpe, class_model, jaccard_join, line_rules, mixing, neighbours, quality, secrets, toxicity
+from cardpulse.llm import bpe, class_model, collocations, jaccard_join, line_rules, mixing, neighbours, quality, secrets, toxicity
 from cardpulse.sources.tables import table_path
 
 
@@ -101,3 +101,8 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         F.col("unigram").alias("base_score"), "score",
     )
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
