@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import bpe, class_model, collocations, jaccard_join, line_rules, mixing, neighbours, quality, secrets, toxicity
+from cardpulse.llm import (
+    bpe, class_model, collocations, jaccard_join, line_rules, lsh_forest, mixing, neighbours, quality, secrets, toxicity,
+)
 from cardpulse.sources.tables import table_path
 
 
@@ -106,3 +108,8 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def document_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(_table(spark, root, "documents"))
+
+
+def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents stay when one of each group of near copies is kept."""
+    return lsh_forest.near_copies(_table(spark, root, "documents"))
