@@ -14,34 +14,47 @@ from cardpulse.operators import windows as W
 from tests.conftest import BRUXELLES, NEW_YORK, PARIS, T0_MS, envelopes, tx
 
 S, MIN = 1000, 60_000
-COLD = ("card-later", tx("card-later", "tx-later", ts_ms=T0_MS + 5 * MIN), T0_MS + 5 * MIN)
 
 
 def valid_of(spark, recs):
     return V.valid_transactions(V.checked_messages(envelopes(spark, recs)))
 
 
-def velocity(spark, recs):
-    v = valid_of(spark, recs)
-    return [(r.card_id, r["count"]) for r in VE.velocity_alerts(D.dedup_transactions(v)).collect()]
+def paid(card, *times, ids=None, **payment):
+    """Messages of one card at these times (ms after T0), each with an id of its own unless given."""
+    ids = ids or [f"tx-{card}-{i}" for i in range(len(times))]
+    return [(card, tx(card, i, ts_ms=T0_MS + t, **payment), T0_MS + t) for i, t in zip(ids, times)]
+
+
+def minute_alerts(spark, recs, end_ms):
+    """Velocity alerts once another card has paid at ``end_ms``."""
+    v = valid_of(spark, recs + paid("card-clock", end_ms))
+    return sorted((r.card_id, r["count"], r.window_start) for r in VE.velocity_alerts(D.dedup_transactions(v)).collect())
+
+
+def test_minute_holds_its_first_and_last_millisecond(spark):
+    full = paid("card-edges", 0, 0, 1, 59_998, 59_999)
+    short = paid("card-short", 0, 1, 2, 59_999, 60_000)
+    assert minute_alerts(spark, full + short, 3 * MIN) == [("card-edges", 5, "2025-03-04T08:00:00Z")]
 
 
-def test_five_in_forty_seconds(spark):
-    recs = [("card-burst", tx("card-burst", f"tx-{i}", ts_ms=T0_MS + i * 10 * S), T0_MS + i * 10 * S) for i in range(5)]
-    assert velocity(spark, recs + [COLD]) == [("card-burst", 5)]
+def test_minute_is_reported_when_its_grace_has_passed(spark):
+    recs = paid("card-wait", 1, 2, 3, 4, 5, 6)
+    assert minute_alerts(spark, recs, 3 * MIN - 1) == []
+    assert [count for _, count, _ in minute_alerts(spark, recs, 3 * MIN)] == [6]
 
 
-def test_four_and_a_repeat(spark):
-    recs = [("card-dup", tx("card-dup", f"tx-{i}", ts_ms=T0_MS + i * 10 * S), T0_MS + i * 10 * S) for i in range(4)]
-    recs.append(("card-dup", tx("card-dup", "tx-0", ts_ms=T0_MS + 45 * S), T0_MS + 45 * S))
-    assert velocity(spark, recs + [COLD]) == []
+def test_ids_are_told_apart_by_card_and_case(spark):
+    ids = ["tx-a", "tx-b", "tx-c", "tx-d", "tx-A"]
+    recs = paid("card-own", 1, 2, 3, 4, 5, ids=ids) + paid("card-other", 1, 2, 3, 4, 5, 6, ids=[*ids[:4], "tx-c", "tx-d"])
+    assert [(card, count) for card, count, _ in minute_alerts(spark, recs, 3 * MIN)] == [("card-own", 5)]
 
 
 def test_burst_split_over_two_minutes(spark):
     times = [57, 58, 59, 60, 61, 62]
-    recs = [("card-b", tx("card-b", f"tx-{t}", ts_ms=T0_MS + t * S), T0_MS + t * S) for t in times]
-    assert velocity(spark, recs + [COLD]) == []
-    sliding = VE.velocity_sliding_bursts(D.dedup_transactions(valid_of(spark, recs + [COLD]))).collect()
+    recs = paid("card-b", *[t * S for t in times])
+    assert minute_alerts(spark, recs, 4 * MIN) == []
+    sliding = VE.velocity_sliding_bursts(D.dedup_transactions(valid_of(spark, recs))).collect()
     assert sorted(r["count"] for r in sliding) == [5, 6]
 
 
@@ -78,16 +91,16 @@ def test_travel_boundaries(spark, dt, alert):
         assert got[0].from_ts == "2025-03-04T08:00:00Z"
 
 
-def test_late_payload_neither_compared_nor_stored(spark):
-    recs = [("card-late", tx("card-late", "tx-1", city=PARIS, ts_ms=T0_MS + 30 * MIN), T0_MS + 30 * MIN),
-            ("card-late", tx("card-late", "tx-2", city=NEW_YORK, ts_ms=T0_MS), T0_MS + 30 * MIN),
-            ("card-late", tx("card-late", "tx-3", city=PARIS, ts_ms=T0_MS + 31 * MIN), T0_MS + 31 * MIN)]
+def test_position_follows_the_payload_clock(spark):
+    """Arrival order is the list order; the payload times step back by one
+    millisecond, come level and then move on."""
+    stops = [(NEW_YORK, 1000), (PARIS, 999), (BRUXELLES, 1000), (PARIS, 1001)]
+    recs = [("card-clock", tx("card-clock", f"tx-{i}", city=c, ts_ms=T0_MS + ms), T0_MS + i * MIN) for i, (c, ms) in enumerate(stops)]
     v = valid_of(spark, recs)
-    assert T.impossible_travel_alerts(v).count() == 0
     track = {r.offset: (r.accepted, r.prev_city) for r in T.card_position_track(v).collect()}
-    assert track == {0: (True, None), 1: (False, "Paris"), 2: (True, "Paris")}
-    behind = T.out_of_order_payloads(v).collect()
-    assert [(r.offset, r.behind_ms) for r in behind] == [(1, 30 * MIN)]
+    assert track == {0: (True, None), 1: (False, "New York"), 2: (True, "New York"), 3: (True, "Bruxelles")}
+    assert [(r.from_city, r.to_city) for r in T.impossible_travel_alerts(v).collect()] == [("New York", "Bruxelles")]
+    assert [(r.offset, r.behind_ms) for r in T.out_of_order_payloads(v).collect()] == [(1, 1)]
 
 
 def amounts(spark, values):
@@ -139,8 +152,7 @@ def test_merchant_enrichment_and_deletion(spark):
 
 
 def test_summary_has_no_empty_types(spark):
-    recs = [("card-burst", tx("card-burst", f"tx-{i}", ts_ms=T0_MS + i * 10 * S), T0_MS + i * 10 * S) for i in range(5)]
-    v = valid_of(spark, recs + [COLD])
+    v = valid_of(spark, paid("card-sum", 7, 8, 9, 10, 11, 12, 13) + paid("card-clock", 3 * MIN))
     feed = A.alert_feed(VE.velocity_alerts(D.dedup_transactions(v)), T.impossible_travel_alerts(v),
                         AM.big_ticket_alerts(v), M.merchant_stats(v, M.merchant_record_decode(envelopes(spark, [], "m"))))
     assert {r.type: r["count"] for r in A.alert_summary(feed).collect()} == {"velocity_attack": 1}

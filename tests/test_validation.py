@@ -101,8 +101,8 @@ def test_timestamp(spark, ts, ok):
 
 def test_event_ts_applies_offset_and_truncates(spark):
     v = base(timestamp="2026-07-16T12:00:00.9999+02:00")
-    row = V.valid_transactions(V.checked_messages(envelopes(spark, [("card-1", v, T0_MS)]))).collect()[0]
-    assert row.event_ts.timestamp() * 1000 == pytest.approx(T0_MS + 999)
+    valid = V.valid_transactions(V.checked_messages(envelopes(spark, [("card-1", v, T0_MS)])))
+    assert valid.selectExpr("unix_millis(event_ts) - unix_millis(timestamp'2026-07-16T10:00:00Z') as ms").first().ms == 999
 
 
 def test_routes_partition_the_input(spark, data_dir):
