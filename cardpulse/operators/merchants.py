@@ -15,7 +15,7 @@ from cardpulse.config import DEFAULT_RULES, Rules
 from cardpulse.functions import json_text as J
 from cardpulse.functions.mathx import round_half_up
 from cardpulse.functions.timefmt import instant_text
-from cardpulse.operators.amount import exact_money
+from cardpulse.operators.amount import MONEY, exact_money
 from cardpulse.operators.scan import Running, running
 from cardpulse.operators.windows import window_start_ms, with_lateness
 from cardpulse.session import materialize
@@ -181,34 +181,48 @@ def merchant_window_stats(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
-def closed_merchant_windows(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Non-late aggregates per (merchant_id, window) for closed windows.
-    Columns: merchant_id, _ws, _we, volume, _total (exact sum as decimal or
-    double fallback), declined."""
-    size = rules.merchant_window_ms
-    d = with_lateness(valid, size, rules)
-    horizon = valid.select(F.max(F.unix_millis("record_ts"))).scalar()
+def window_parts(rows: DataFrame) -> DataFrame:
+    """Sums over the rows of each merchant and window (``_ws``, ``_we``)."""
     dec = exact_money(F.col("amount"))
-    agg = (
-        d.where(~F.col("_late"))
-        .groupBy("merchant_id", "_ws", "_we")
-        .agg(
-            F.count(F.lit(1)).alias("volume"),
-            F.try_sum(dec).alias("_sum_dec"),
-            F.count(dec).alias("_n_dec"),
-            F.sum("amount").alias("_sum_dbl"),
-            F.count_if(F.col("status") == "DECLINED").alias("declined"),
-        )
-        .where(F.col("_we") + rules.grace_ms <= horizon)
+    return rows.groupBy("merchant_id", "_ws", "_we").agg(
+        F.count(F.lit(1)).alias("volume"),
+        F.try_sum(dec).alias("_sum_dec"),
+        F.count(dec).alias("_n_dec"),
+        F.sum("amount").alias("_sum_dbl"),
+        F.count_if(F.col("status") == "DECLINED").alias("declined"),
     )
+
+
+def merged_parts(parts: DataFrame) -> DataFrame:
+    """Parts of the same windows added up. A part without an exact sum leaves
+    fewer exact amounts than payments."""
+    return parts.groupBy("merchant_id", "_ws", "_we").agg(
+        F.sum("volume").alias("volume"),
+        F.try_sum("_sum_dec").alias("_sum_dec"),
+        F.sum(F.when(F.col("_sum_dec").isNotNull(), F.col("_n_dec")).otherwise(0)).alias("_n_dec"),
+        F.sum("_sum_dbl").alias("_sum_dbl"),
+        F.sum("declined").alias("declined"),
+    )
+
+
+def window_totals(parts: DataFrame) -> DataFrame:
+    """Columns merchant_id, _ws, _we, volume, declined and total_amount, from
+    the exact sum where there is one."""
     exact = (F.col("_n_dec") == F.col("volume")) & F.col("_sum_dec").isNotNull()
-    return agg.select(
+    return parts.select(
         "merchant_id", "_ws", "_we", "volume", "declined",
         F.when(exact, F.round(F.col("_sum_dec"), 2).cast("double"))
         .otherwise(round_half_up(F.col("_sum_dbl"), 2)).alias("total_amount"),
     )
 
 
+def closed_merchant_windows(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Totals of the non-late rows per merchant and closed window."""
+    counted = with_lateness(valid, rules.merchant_window_ms, rules).where(~F.col("_late"))
+    horizon = valid.select(F.max(F.unix_millis("record_ts"))).scalar()
+    return window_totals(window_parts(counted).where(F.col("_we") + rules.grace_ms <= horizon))
+
+
 def merchant_stats(valid: DataFrame, decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Closed five-minute merchant windows, enriched from the catalogue as it
     stood at window end plus grace, flagged suspect above the decline rate."""

@@ -28,8 +28,12 @@ def closed_minute_counts(dedup: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def velocity_alerts(dedup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One alert per closed card-minute with at least the threshold count."""
-    c = closed_minute_counts(dedup, rules)
-    return c.where(F.col("count") >= rules.velocity_min_count).select(
+    return alerts_from_counts(closed_minute_counts(dedup, rules), rules)
+
+
+def alerts_from_counts(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Alerts from the counts of closed minutes (card_id, _ws, _we, count)."""
+    return counts.where(F.col("count") >= rules.velocity_min_count).select(
         F.lit("velocity_attack").alias("type"),
         "card_id",
         F.col("count").cast("long").alias("count"),

@@ -20,19 +20,25 @@ def window_start_ms(ms: Column, size_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(size_ms))
 
 
-def with_stream_time(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_stream_time(df: DataFrame, rules: Rules = DEFAULT_RULES, earlier: DataFrame | None = None) -> DataFrame:
     """Add ``_ms`` (record time in ms) and ``_stream_ms`` (running max of
-    record time over the row's partition, offsets up to its own)."""
+    record time over the row's partition, offsets up to its own). ``earlier``
+    (partition, clock_ms) is what each partition reached before these rows."""
     d = df.withColumn("_ms", F.unix_millis("record_ts"))
-    return running(
+    d = running(
         d, ["partition"], "offset", [Running("_stream_ms", "max", F.col("_ms"))],
         inclusive=True, chunk_rows=rules.scan_chunk_rows,
     )
+    if earlier is None:
+        return d
+    return d.join(earlier, "partition", "left").withColumn("_stream_ms", F.greatest("_stream_ms", "clock_ms")).drop("clock_ms")
 
 
-def with_lateness(df: DataFrame, size_ms: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_lateness(
+    df: DataFrame, size_ms: int, rules: Rules = DEFAULT_RULES, earlier: DataFrame | None = None
+) -> DataFrame:
     """Add window bounds (``_ws``, ``_we`` in ms) and ``_late``."""
-    d = with_stream_time(df, rules)
+    d = with_stream_time(df, rules, earlier)
     ws = window_start_ms(F.col("_ms"), size_ms)
     return d.withColumn("_ws", ws).withColumn("_we", ws + size_ms).withColumn(
         "_late", F.col("_we") + rules.grace_ms <= F.col("_stream_ms")

@@ -12,13 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from functools import partial
-
 from cardpulse.config import DEFAULT_RULES, Rules
-from cardpulse.functions.mathx import round_half_up
-from cardpulse.functions.timefmt import instant_text
 from cardpulse.operators import amount as AM
-from cardpulse.operators import merchants as M
 from cardpulse.operators import travel as T
 from cardpulse.operators import validation as V
 from cardpulse.plans import upserts as U
@@ -61,9 +56,14 @@ def _valid_stream(source: DataFrame) -> DataFrame:
 
 
 def travel_alert_stream(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Impossible-travel alerts as payments arrive; each card's stored
+    """Impossible-travel alerts of a stream of raw messages."""
+    return travel_alerts(_valid_stream(source), rules)
+
+
+def travel_alerts(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Impossible-travel alerts as valid payments arrive; each card's stored
     position is kept as state without expiry."""
-    v = _valid_stream(source).select(
+    v = valid.select(
         "partition", "offset", "card_id", "city", "lat", "lon",
         F.unix_millis("event_ts").alias("event_ms"), "timestamp",
     )
@@ -78,9 +78,14 @@ def travel_alert_stream(source: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 
 def amount_alert_stream(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Large-amount alerts as payments arrive; each card's count and exact
-    sum are kept as state without expiry."""
-    v = _valid_stream(source).select(*ST.AMOUNT_IN)
+    """Large-amount alerts of a stream of raw messages."""
+    return amount_alerts(_valid_stream(source), rules)
+
+
+def amount_alerts(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Large-amount alerts as valid payments arrive; each card's count and
+    exact sum are kept as state without expiry."""
+    v = valid.select(*ST.AMOUNT_IN)
     hist = v.groupBy("card_id").applyInPandasWithState(
         ST.amount_history, ST.AMOUNT_OUT, ST.AMOUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )
@@ -103,123 +108,8 @@ def catalog_upserts(source: DataFrame, out: str) -> None:
     run_available(source.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
 
 
-COUNTS_SCHEMA = "type string, count long"
-
-
-def alert_counts(alert_tables: DataFrame, out: str) -> None:
-    """Live alert counts per type over a stream of alert rows (``type``
-    column). Each micro-batch writes the whole count table as a new version
-    named by its batch id; readers take the newest complete version
-    (``read_alert_counts``), so they never see a half-written table, and a
-    replayed batch rewrites only its own version."""
-    counts = alert_tables.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/table/v{batch_id:010d}")
-
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(write), f"{out}/_checkpoint")
-
-
-def read_alert_counts(spark: SparkSession, out: str) -> DataFrame:
-    return U.read_current(spark, f"{out}/table", COUNTS_SCHEMA)
-
-
-KEPT_SCHEMA = "partition int, offset long, card_id string, record_ts timestamp, record_ms long"
-ROWS_SCHEMA = "merchant_id string, record_ts timestamp, record_ms long, amount double, status string"
-
-
-def dedup_stream(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """De-duplicated payments (position, card, record time), with each card's
-    seen ids kept as state."""
-    v = _valid_stream(source).select(
-        "partition", "offset", "card_id", "tx_id", F.unix_millis("record_ts").alias("record_ms")
-    )
-    return v.groupBy("card_id").applyInPandasWithState(
-        partial(ST.dedup_kept, retention_ms=rules.dedup_retention_ms, horizon_ms=60_000 + rules.grace_ms),
-        ST.KEPT_OUT, ST.BLOB_STATE, "append", GroupStateTimeout.NoTimeout,
-    )
-
-
-def velocity_from_kept(kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Velocity alerts from a stream of de-duplicated rows, each emitted once
-    its window closes. State per topic partition keeps the partition's stream
-    time and the non-late counts of open windows, so lateness is decided
-    exactly as in batch; the shifted watermark closes windows on the largest
-    record time seen."""
-    size = 60_000
-    windows = kept.withWatermark("record_ts", ST.WATERMARK_DELAY).groupBy("partition").applyInPandasWithState(
-        partial(ST.partition_windows, size_ms=size, grace_ms=rules.grace_ms),
-        ST.WINDOW_OUT, ST.BLOB_STATE, "append", GroupStateTimeout.EventTimeTimeout,
-    )
-    return windows.where(F.col("count") >= rules.velocity_min_count).select(
-        F.lit("velocity_attack").alias("type"), "card_id", "count",
-        instant_text(F.col("ws")).alias("window_start"),
-        instant_text(F.col("ws") + size).alias("window_end"),
-    )
-
-
-def non_late_stream(source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Valid payments that are not late for their five-minute window under
-    their topic partition's stream time (kept as state per partition)."""
-    v = _valid_stream(source).select(
-        "partition", "offset", "merchant_id", F.unix_millis("record_ts").alias("record_ms"), "amount", "status"
-    )
-    return v.groupBy("partition").applyInPandasWithState(
-        partial(ST.non_late_rows, size_ms=rules.merchant_window_ms, grace_ms=rules.grace_ms),
-        ST.ROWS_OUT, ST.BLOB_STATE, "append", GroupStateTimeout.NoTimeout,
-    )
-
-
-def merchant_windows_from_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Closed five-minute merchant windows (before enrichment), each emitted
-    once the largest record time passes its end plus grace."""
-    size = rules.merchant_window_ms
-    wins = rows.withWatermark("record_ts", ST.WATERMARK_DELAY).groupBy("merchant_id").applyInPandasWithState(
-        partial(ST.merchant_windows, size_ms=size, grace_ms=rules.grace_ms),
-        ST.MERCHANT_OUT, ST.BLOB_STATE, "append", GroupStateTimeout.EventTimeTimeout,
-    )
-    total = F.when(F.col("exact"), F.round(F.col("sum_dec").cast(AM.MONEY), 2).cast("double")).otherwise(
-        round_half_up(F.col("sum_dbl"), 2)
-    )
-    return wins.select(
-        "merchant_id", F.col("ws").alias("_ws"), (F.col("ws") + size).alias("_we"),
-        "volume", "declined", total.alias("total_amount"),
-    )
-
-
-def table_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows appended to a file-sink table, read as a stream in commit order."""
-    return spark.readStream.schema(schema).parquet(f"{folder}/data")
-
-
-VELOCITY_SCHEMA = "type string, card_id string, count long, window_start string, window_end string"
 TRAVEL_SCHEMA = (
     "type string, card_id string, from_city string, to_city string, distance_km double, minutes double, "
     "from_ts string, to_ts string"
 )
 AMOUNT_SCHEMA = "type string, card_id string, amount double, average double, ratio double, tx_id string, timestamp string"
-STATS_SCHEMA = (
-    "type string, merchant_id string, name string, category string, city string, volume long, "
-    "total_amount double, declined_rate double, suspect boolean, window_start string, window_end string"
-)
-
-
-def catalog_records(source: DataFrame, out: str) -> None:
-    """Decoded merchant records appended as they arrive; the history that
-    as-of lookups read."""
-    run_available(
-        M.merchant_record_decode(source).writeStream.format("parquet").option("path", f"{out}/data"),
-        f"{out}/_checkpoint",
-    )
-
-
-def merchant_stats_sink(windows: DataFrame, catalog_folder: str, out: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Enrich each micro-batch of closed windows from the catalogue as it
-    stood at window end plus grace, and write it under its batch id."""
-    spark = windows.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changes = M.catalog_changes(spark.read.parquet(f"{catalog_folder}/data"))
-        M.stats_from_windows(batch, changes, rules).write.mode("overwrite").parquet(f"{out}/stats/batch_id={batch_id}")
-
-    run_available(windows.writeStream.foreachBatch(write), f"{out}/_checkpoint")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +38,19 @@ def file_envelopes(spark: SparkSession, path: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path).select(*ENVELOPE_COLUMNS)
+
+
+def append_records(records: DataFrame, folder: str) -> None:
+    """Add records to a topic that is kept as files. Many tasks write ranges
+    of offsets, and the whole append appears at once under its own name, so a
+    stream over ``folder/*`` that takes all files it finds never reads a
+    partition's records out of order."""
+    spark = records.sparkSession
+    name = uuid.uuid4().hex
+    pending = f"{folder}/.{name}"
+    order = ["partition", "offset"]
+    records.select(*ENVELOPE_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(pending)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(pending).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.rename(path(pending), path(f"{folder}/{name}")):
+        raise OSError(f"could not publish {pending}")

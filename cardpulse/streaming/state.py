@@ -1,17 +1,13 @@
 """State functions for ``applyInPandasWithState``.
 
-Per card: the stored position and the earlier count and exact sum (emitted
+Per card: the stored position, and the earlier count and exact sum (emitted
 for every row, so the rule predicates stay the same Spark expressions as in
-batch), and the seen transaction ids. Per topic partition: the partition's
-stream time, which decides lateness, and the open minute windows. Per
-merchant: the open five-minute windows. Each function sorts a group's rows
-of the micro-batch by offset before folding them, since Spark does not order
-rows within a group.
+batch). Each function sorts a group's rows of the micro-batch by offset before
+folding them, since Spark does not order rows within a group.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -83,145 +79,3 @@ def amount_history(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iter
         count += 1
     state.update((count, None if total is None else str(total), sum_dbl))
     yield pd.DataFrame(rows, columns=[f.split(" ")[0] for f in AMOUNT_OUT.split(", ")])
-
-
-# --- velocity: de-duplication per card, windows per topic partition ---------
-
-
-
-KEPT_IN = ["partition", "offset", "card_id", "tx_id", "record_ms"]
-KEPT_OUT = "partition int, offset long, card_id string, record_ts timestamp, record_ms long"
-BLOB_STATE = "blob string"
-
-# The watermark is declared with this delay so that Spark never drops a row as
-# late by itself; lateness follows each topic partition's own stream time.
-# Timeouts are shifted by the same amount, so watermark + delay is the largest
-# record time seen in earlier micro-batches.
-WATERMARK_DELAY_MS = 3650 * 24 * 3600 * 1000
-WATERMARK_DELAY = "3650 days"
-
-
-def _load(state: GroupState, empty):
-    return json.loads(state.get[0]) if state.exists else empty
-
-
-def dedup_kept(key, pdfs: Iterator[pd.DataFrame], state: GroupState,
-               retention_ms: int = 600_000, horizon_ms: int = 180_000) -> Iterator[pd.DataFrame]:
-    """Keep the first arrival of each tx_id of a card, and a repeat once it is
-    more than the retention after the last kept copy. Ids are forgotten once
-    the card has moved more than retention + window + grace past them: a copy
-    older than that would be late for its window anyway."""
-    pdf = _ordered(pdfs)
-    seen = _load(state, {})
-    top = max(seen.values(), default=None)
-    out = []
-    for r in pdf.itertuples(index=False):
-        ms = int(r.record_ms)
-        last = seen.get(r.tx_id)
-        if last is None or ms > last + retention_ms:
-            seen[r.tx_id] = ms
-            out.append((r.partition, r.offset, r.card_id, pd.Timestamp(ms, unit="ms", tz="UTC"), ms))
-        top = ms if top is None else max(top, ms)
-    if top is not None:
-        seen = {k: v for k, v in seen.items() if v + retention_ms + horizon_ms >= top}
-    state.update((json.dumps(seen),))
-    yield pd.DataFrame(out, columns=["partition", "offset", "card_id", "record_ts", "record_ms"])
-
-
-WINDOW_OUT = "card_id string, ws long, count long"
-
-
-def _close_at(ws: int, size_ms: int, grace_ms: int) -> int:
-    return ws + size_ms + grace_ms
-
-
-def partition_windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState,
-                      size_ms: int = 60_000, grace_ms: int = 120_000) -> Iterator[pd.DataFrame]:
-    """Per topic partition: stream time, non-late counts per (card, window),
-    and emission of windows once closed."""
-    st = _load(state, {"s": None, "c": {}})
-    if not state.hasTimedOut:
-        pdf = _ordered(pdfs)
-        s = st["s"]
-        for r in pdf.itertuples(index=False):
-            ms = int(r.record_ms)
-            s = ms if s is None else max(s, ms)
-            ws = ms - ms % size_ms
-            if _close_at(ws, size_ms, grace_ms) > s:
-                k = f"{r.card_id}\t{ws}"
-                st["c"][k] = st["c"].get(k, 0) + 1
-        st["s"] = s
-    wm = state.getCurrentWatermarkMs()
-    horizon = max(x for x in (st["s"], wm + WATERMARK_DELAY_MS if wm > 0 else None) if x is not None) if st["s"] is not None else None
-    out, keep = [], {}
-    for k, c in st["c"].items():
-        card, ws = k.rsplit("\t", 1)
-        if horizon is not None and _close_at(int(ws), size_ms, grace_ms) <= horizon:
-            out.append((card, int(ws), c))
-        else:
-            keep[k] = c
-    st["c"] = keep
-    state.update((json.dumps(st),))
-    if keep:
-        first = min(_close_at(int(k.rsplit("\t", 1)[1]), size_ms, grace_ms) for k in keep)
-        state.setTimeoutTimestamp(max(first - WATERMARK_DELAY_MS - 1, wm))
-    yield pd.DataFrame(out, columns=["card_id", "ws", "count"])
-
-
-# --- merchant windows: lateness per topic partition, windows per merchant ---
-
-ROWS_IN = ["partition", "offset", "merchant_id", "record_ms", "amount", "status"]
-ROWS_OUT = "merchant_id string, record_ts timestamp, record_ms long, amount double, status string"
-
-
-def non_late_rows(key, pdfs: Iterator[pd.DataFrame], state: GroupState,
-                  size_ms: int = 300_000, grace_ms: int = 120_000) -> Iterator[pd.DataFrame]:
-    """Per topic partition: pass on the rows that are not late under the
-    partition's own stream time."""
-    s = _load(state, {"s": None})["s"]
-    pdf = _ordered(pdfs)
-    out = []
-    for r in pdf.itertuples(index=False):
-        ms = int(r.record_ms)
-        s = ms if s is None else max(s, ms)
-        ws = ms - ms % size_ms
-        if _close_at(ws, size_ms, grace_ms) > s:
-            out.append((r.merchant_id, pd.Timestamp(ms, unit="ms", tz="UTC"), ms, r.amount, r.status))
-    state.update((json.dumps({"s": s}),))
-    yield pd.DataFrame(out, columns=["merchant_id", "record_ts", "record_ms", "amount", "status"])
-
-
-MERCHANT_OUT = "merchant_id string, ws long, volume long, sum_dec string, sum_dbl double, exact boolean, declined long"
-
-
-def merchant_windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState,
-                     size_ms: int = 300_000, grace_ms: int = 120_000) -> Iterator[pd.DataFrame]:
-    """Per merchant: volume, exact sum and declines per window, emitted once
-    the largest record time seen passes the window's end plus grace."""
-    st = _load(state, {})
-    if not state.hasTimedOut:
-        for pdf in pdfs:
-            for r in pdf.itertuples(index=False):
-                ms = int(r.record_ms)
-                ws = str(ms - ms % size_ms)
-                v = st.setdefault(ws, [0, "0", True, 0.0, 0])
-                m = _money(r.amount)
-                v[0] += 1
-                if m is None or not v[2]:
-                    v[2] = False
-                else:
-                    v[1] = str(Decimal(v[1]) + m)
-                v[3] += float(r.amount)
-                v[4] += int(r.status == "DECLINED")
-    wm = state.getCurrentWatermarkMs()
-    out, keep = [], {}
-    for ws, v in st.items():
-        if wm > 0 and _close_at(int(ws), size_ms, grace_ms) <= wm + WATERMARK_DELAY_MS:
-            out.append((key[0], int(ws), v[0], v[1], v[3], v[2], v[4]))
-        else:
-            keep[ws] = v
-    state.update((json.dumps(keep),))
-    if keep:
-        first = min(_close_at(int(ws), size_ms, grace_ms) for ws in keep)
-        state.setTimeoutTimestamp(max(first - WATERMARK_DELAY_MS - 1, wm))
-    yield pd.DataFrame(out, columns=["merchant_id", "ws", "volume", "sum_dec", "sum_dbl", "exact", "declined"])
