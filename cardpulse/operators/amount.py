@@ -62,14 +62,18 @@ def big_ticket_alerts(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def alerts_from_history(h: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Alerts from rows carrying amount, prior_count and prior_mean (the
     batch scan or the streaming state function)."""
-    h = h.where(
-        (F.col("prior_count") >= rules.amount_min_history)
-        & (F.col("amount") > F.lit(rules.amount_factor) * F.col("prior_mean"))
-    )
-    return h.select(
+    return alerting(h, rules).select(
         F.lit("big_ticket").alias("type"),
         "card_id", "amount",
         round_half_up(F.col("prior_mean"), 2).alias("average"),
         round_half_up(F.try_divide("amount", "prior_mean"), 1).alias("ratio"),
         "tx_id", "timestamp",
     )
+
+
+def alerting(h: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The payments of a history that exceed the rule."""
+    return h.where(
+        (F.col("prior_count") >= rules.amount_min_history)
+        & (F.col("amount") > F.lit(rules.amount_factor) * F.col("prior_mean"))
+    )

@@ -60,9 +60,9 @@ def hops(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return hops_from_track(tracked(valid, rules), rules)
 
 
-def hops_from_track(track: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def hops_from_track(track: DataFrame, rules: Rules = DEFAULT_RULES, *more: Column) -> DataFrame:
     """Hops from rows carrying ``_ms``, ``_prev`` and ``accepted`` (the batch
-    scan or the streaming state function)."""
+    scan or the streaming state function), with ``more`` columns of them."""
     t = track.where(F.col("accepted") & F.col("_prev").isNotNull())
     dist = haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col("lat"), F.col("lon"))
     elapsed = F.col("_ms") - F.col("_prev.ms")
@@ -76,6 +76,7 @@ def hops_from_track(track: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         F.col("_prev.ms").alias("_from_ms"),
         F.col("_ms").alias("_to_ms"),
         F.col("timestamp").alias("_to_text"),
+        *more,
     )
 
 

@@ -60,22 +60,23 @@ def _first(*pairs: tuple[Column, Column]) -> Column:
     return expr
 
 
-def checked_messages(raw: DataFrame) -> DataFrame:
+def checked_messages(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every envelope with the outcome of each check stage and, for valid
     messages, the typed payload.
 
     Columns: the envelope, ``readable``, ``missing_field``, ``key_reason``,
     ``value_reason``, ``reason`` (first failure, null when valid), the twelve
-    typed fields and ``event_ts``.
+    typed fields and ``event_ts``. Columns of ``raw`` named in ``carry`` stay.
     """
-    parsed = raw.select(*ENVELOPE_COLUMNS, F.explode(F.array(J.parse(F.col("value")))).alias("v"))
+    envelope = [*ENVELOPE_COLUMNS, *carry]
+    parsed = raw.select(*envelope, F.explode(F.array(J.parse(F.col("value")))).alias("v"))
     members = parsed.select(
-        *ENVELOPE_COLUMNS,
+        *envelope,
         F.coalesce(J.is_object(F.col("v")), F.lit(False)).alias("readable"),
         *[J.member(F.col("v"), f).alias(f"m_{f}") for f in REQUIRED_FIELDS],
     )
     typed = members.select(
-        *ENVELOPE_COLUMNS,
+        *envelope,
         "readable",
         *[f"m_{f}" for f in REQUIRED_FIELDS],
         *[J.variant_type(F.col(f"m_{f}")).alias(f"t_{f}") for f in ("amount", "lat", "lon")],
@@ -83,7 +84,7 @@ def checked_messages(raw: DataFrame) -> DataFrame:
     m = {f: F.col(f"m_{f}") for f in REQUIRED_FIELDS}
     t = {f: F.col(f"t_{f}") for f in ("amount", "lat", "lon")}
     fields = typed.select(
-        *ENVELOPE_COLUMNS,
+        *envelope,
         "readable",
         F.when(
             F.col("readable"),
@@ -126,7 +127,7 @@ def checked_messages(raw: DataFrame) -> DataFrame:
     # A second generator fixes the outcome once per message: filters on the
     # reason then stay above it instead of re-evaluating every check.
     outcome = F.struct(
-        *[F.col(c) for c in ENVELOPE_COLUMNS],
+        *[F.col(c) for c in envelope],
         F.col("readable"), F.col("missing_field"), F.col("key_reason"), F.col("value_reason"),
         reason.alias("reason"),
         *[F.col(f) for f in REQUIRED_FIELDS],

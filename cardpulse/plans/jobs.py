@@ -15,7 +15,10 @@ from cardpulse.operators import amount as AM
 from cardpulse.operators import approx as AP
 from cardpulse.operators import dedup as D
 from cardpulse.operators import merchants as M
+from cardpulse.operators import evidence as E
+from cardpulse.operators import labels as L
 from cardpulse.operators import models as ML
+from cardpulse.operators import repair as RE
 from cardpulse.operators import reports as R
 from cardpulse.operators import travel as T
 from cardpulse.operators import validation as V
@@ -363,3 +366,28 @@ def merchant_decline_baseline(spark, root):
 def fraud_score_model(spark, root):
     v = valid_table(spark, root)
     return ML.fraud_score_model(v, deduplicated(spark, root, v), incident_log_parse(spark, root), RULES)
+
+
+# -- evidence, labels and repair -------------------------------------------------------
+
+def alert_evidence(spark, root):
+    v = valid_table(spark, root)
+    return E.alert_evidence(v, deduplicated(spark, root, v), RULES)
+
+
+def card_fraud_labels(spark, root):
+    return L.card_fraud_labels(valid_table(spark, root), incident_log_parse(spark, root))
+
+
+def common_purchase_points(spark, root):
+    return L.common_purchase_points(L.labelled(valid_table(spark, root), incident_log_parse(spark, root)))
+
+
+def rule_quality_report(spark, root):
+    v, incidents = valid_table(spark, root), incident_log_parse(spark, root)
+    evidence = E.alert_evidence(v, deduplicated(spark, root, v), RULES)
+    return L.rule_quality_report(evidence, L.labelled(v, incidents), incidents)
+
+
+def dead_letter_repair_job(spark, root):
+    return RE.repair_report(checked(spark, root))

@@ -22,6 +22,7 @@ of a slower topic partition or catalogue records arrive later.
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,8 +94,13 @@ class Monitor:
         for query in self.queries.values():
             query.processAllAvailable()
 
-    def stop(self) -> None:
+    def stop(self, patience: float = 60) -> None:
+        """Stop all queries, each between two batches if one ends within
+        ``patience`` seconds. A batch cut short is repeated at the next start."""
         for query in self.queries.values():
+            until = time.monotonic() + patience
+            while query.isActive and query.status["isTriggerActive"] and time.monotonic() < until:
+                time.sleep(0.05)
             query.stop()
         self.queries.clear()
 
