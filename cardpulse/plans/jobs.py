@@ -13,6 +13,7 @@ from cardpulse.config import DEFAULT_RULES
 from cardpulse.operators import alerts as A
 from cardpulse.operators import amount as AM
 from cardpulse.operators import approx as AP
+from cardpulse.operators import calibration as CA
 from cardpulse.operators import dedup as D
 from cardpulse.operators import merchants as M
 from cardpulse.operators import evidence as E
@@ -391,3 +392,8 @@ def rule_quality_report(spark, root):
 
 def dead_letter_repair_job(spark, root):
     return RE.repair_report(checked(spark, root))
+
+
+def window_settings_calibration(spark, root):
+    labels = materialize(L.labelled(valid_table(spark, root), incident_log_parse(spark, root)))
+    return CA.window_settings_calibration(labels, materialize(D.dedup_transactions(labels, RULES, materialized=True)), RULES)

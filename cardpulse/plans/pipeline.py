@@ -66,10 +66,12 @@ def _json(df: DataFrame, cols: list[str]) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
-def keyed_records(out: MonitorOutputs) -> DataFrame:
-    """output, record_key, payload for every record of the five outputs."""
+def keyed_records(out: MonitorOutputs, carry: tuple[str, ...] = ()) -> DataFrame:
+    """output, record_key, payload for every record of the five outputs, after
+    the columns named in ``carry``, which stay out of the payload."""
     def rows(name: str, df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-        return df.select(F.lit(name).alias("output"), F.col(key).alias("record_key"), _json(df, cols).alias("payload"))
+        cols = [c for c in cols if c not in carry]
+        return df.select(*carry, F.lit(name).alias("output"), F.col(key).alias("record_key"), _json(df, cols).alias("payload"))
 
     return (
         rows("dlq", out.dead_letters, "key", ["reason", "raw"])
