@@ -25,6 +25,12 @@ def is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
 
 
+def is_object_text(text: Column, v: Column) -> Column:
+    """True when a text that was parsed as ``v`` is a JSON object: its first
+    character tells, which is cheaper than describing the whole value."""
+    return F.coalesce(v.isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+
+
 def member(v: Column, name: str) -> Column:
     """A member of an object as a variant; SQL null when absent."""
     return F.variant_get(v, f"$.{name}", "variant")
@@ -59,6 +65,13 @@ def text(m: Column) -> Column:
     )
 
 
+def plain_text(s: Column, v: Column, name: str) -> Column:
+    """The text of a member whose value as a string is ``s``: the same, but
+    empty for arrays and objects."""
+    container = F.schema_of_variant(member(v, name)).rlike("^(ARRAY|OBJECT)")
+    return F.when(F.substring(s, 1, 1).isin("[", "{") & container, F.lit("")).otherwise(s)
+
+
 def number(m: Column) -> Column:
     """A JSON number as a double (call only where the type is a number)."""
     return F.try_variant_get(m, "$", "double")

@@ -44,15 +44,15 @@ def dedup_transactions(valid: DataFrame, rules: Rules = DEFAULT_RULES, *, materi
     stats = rows.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("_n"), first.alias("_first"), F.max("_ms").alias("_last_ms")
     )
-    # valid rows always carry both ids, so a plain equi-join keeps the
-    # aggregate's partitioning on (card_id, tx_id)
-    tagged = rows.join(stats, on=PAIR, how="inner").select(*rows.columns, "_n", "_first")
+    # few pairs come more than once; only these are joined with the rows
+    repeated = materialize(stats.where("_n > 1"))
+    tagged = rows.join(repeated.select(*PAIR, "_first"), on=PAIR, how="left").select(*rows.columns, "_first")
     is_first = (F.col("offset") == F.col("_first.o")) & (F.col("partition") == F.col("_first.p"))
-    direct = tagged.where((F.col("_n") == 1) | is_first).drop("_n", "_first")
+    direct = tagged.where(F.col("_first").isNull() | is_first).drop("_first")
     # pairs with a copy more than the retention after their first row: the
     # only ones that can keep more than one row (usually very few)
     frontier = materialize(
-        stats.where((F.col("_n") > 1) & (F.col("_last_ms") > F.col("_first.t") + retention))
+        repeated.where(F.col("_last_ms") > F.col("_first.t") + retention)
         .select(*PAIR, F.col("_first.o").alias("fo"), F.col("_first.p").alias("fp"), F.col("_first.t").alias("ft"))
     )
     if frontier.isEmpty():

@@ -29,6 +29,8 @@ REQUIRED_FIELDS = [
 ]
 TEXT_FIELDS = [f for f in REQUIRED_FIELDS if f not in ("amount", "lat", "lon")]
 
+MEMBERS = "struct<" + ", ".join(f"{f}: {'string' if f in TEXT_FIELDS else 'variant'}" for f in REQUIRED_FIELDS) + ">"
+
 # Accepted enumeration values (exact, case-sensitive).
 CURRENCIES = ["EUR", "USD", "GBP"]
 STATUSES = ["APPROVED", "DECLINED"]
@@ -70,29 +72,20 @@ def checked_messages(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """
     envelope = [*ENVELOPE_COLUMNS, *carry]
     parsed = raw.select(*envelope, F.explode(F.array(J.parse(F.col("value")))).alias("v"))
-    members = parsed.select(
-        *envelope,
-        F.coalesce(J.is_object(F.col("v")), F.lit(False)).alias("readable"),
-        *[J.member(F.col("v"), f).alias(f"m_{f}") for f in REQUIRED_FIELDS],
-    )
-    typed = members.select(
-        *envelope,
-        "readable",
-        *[f"m_{f}" for f in REQUIRED_FIELDS],
-        *[J.variant_type(F.col(f"m_{f}")).alias(f"t_{f}") for f in ("amount", "lat", "lon")],
+    # one look at the object gives all members: text as it is, numbers as variants
+    numbers = ("amount", "lat", "lon")
+    members = parsed.select(*envelope, "v", F.try_variant_get("v", "$", MEMBERS).alias("m")).select(
+        *envelope, "v", J.is_object_text(F.col("value"), F.col("v")).alias("readable"), "m.*",
     )
-    m = {f: F.col(f"m_{f}") for f in REQUIRED_FIELDS}
-    t = {f: F.col(f"t_{f}") for f in ("amount", "lat", "lon")}
-    fields = typed.select(
+    fields = members.select(
         *envelope,
         "readable",
-        F.when(
-            F.col("readable"),
-            F.coalesce(*[F.when(J.is_absent_or_null(m[f]), F.lit(f)) for f in REQUIRED_FIELDS]),
-        ).alias("missing_field"),
-        *[J.text(m[f]).alias(f) for f in TEXT_FIELDS],
-        *[J.is_number(t[f]).alias(f"{f}_is_number") for f in ("amount", "lat", "lon")],
-        *[J.number(m[f]).alias(f) for f in ("amount", "lat", "lon")],
+        F.when(F.col("readable"), F.coalesce(*[
+            F.when(J.is_absent_or_null(F.col(f)) if f in numbers else F.col(f).isNull(), F.lit(f)) for f in REQUIRED_FIELDS
+        ])).alias("missing_field"),
+        *[J.plain_text(F.col(f), F.col("v"), f).alias(f) for f in TEXT_FIELDS],
+        *[J.is_number(J.variant_type(F.col(f))).alias(f"{f}_is_number") for f in numbers],
+        *[J.number(F.col(f)).alias(f) for f in numbers],
     )
     event_ms = iso_instant_millis(F.col("timestamp"))
     with_checks = fields.select(
