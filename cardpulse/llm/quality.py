@@ -69,23 +69,45 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
+def describe(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id`` and the ``statistics`` of each row's text, to fit and score.
+
+    Null texts count as empty ones, repeated rows stay, further columns are
+    ignored, and an empty table gives an empty result.
+    """
+
+    def run(batches):
+        for batch in slices(batches, "text"):
+            x = statistics(batch.column("text"))
+            lists = pa.ListArray.from_arrays(np.arange(0, x.size + 1, SIZE, dtype=np.int32), x.ravel())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "statistics"])
+
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    return rows.mapInArrow(run, "doc_id long, statistics array<double>")
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.asarray(batch.column("statistics").flatten()).reshape(-1, SIZE)
+
+
 def fit(labelled: DataFrame, shrink: float = 0.1, pool: float = 0.02) -> Discriminant:
-    """Fit to ``text, label`` (0 or 1; null labels are left out).
+    """Fit to ``statistics, label`` (0 or 1; null labels are left out).
 
-    All labelled rows count: tasks return sums over their rows, which Spark
-    adds up. A class without rows is a standard normal distribution.
+    All labelled rows count, repeated ones each time: tasks return sums over
+    their rows, which Spark adds up. A class without rows is a standard normal
+    distribution.
     """
 
     def sums(batches):
         total = np.zeros((2, 1 + SIZE, 1 + SIZE))
-        for batch in slices(batches, "text"):
+        for batch in batches:
             label = np.asarray(batch.column("label"))
-            x = np.column_stack([np.ones(len(label)), statistics(batch.column("text"))])
+            x = np.column_stack([np.ones(len(label)), _matrix(batch)])
             for k in (0, 1):
                 total[k] += x[label == k].T @ x[label == k]
         yield pa.RecordBatch.from_pydict({"cell": pa.array(np.arange(total.size), pa.int32()), "value": total.ravel()})
 
-    rows = labelled.where("label in (0, 1)").select(F.col("text").cast("string").alias("text"), F.col("label").cast("int").alias("label"))
+    rows = labelled.where("label in (0, 1)").select("statistics", F.col("label").cast("int").alias("label"))
     total = np.zeros(2 * (1 + SIZE) ** 2)
     for r in rows.mapInArrow(sums, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect():
         total[r["cell"]] = r["value"]
@@ -104,14 +126,13 @@ def fit(labelled: DataFrame, shrink: float = 0.1, pool: float = 0.02) -> Discrim
     return Discriminant(means, np.array(factors), np.array(peaks))
 
 
-def score(docs: DataFrame, model: Discriminant, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id, score`` for each row; null texts score like empty ones."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def score(described: DataFrame, model: Discriminant) -> DataFrame:
+    """``doc_id, score`` for each row of ``describe``."""
+    sent = described.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches):
-        for batch in slices(batches, "text"):
-            scores = sent.value.score(statistics(batch.column("text")))
+        for batch in batches:
+            scores = sent.value.score(_matrix(batch))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(scored, "doc_id long, score double")
+    return described.select("doc_id", "statistics").mapInArrow(scored, "doc_id long, score double")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardpulse.llm import (
     bpe, class_model, collocations, jaccard_join, line_rules, lsh_forest, mixing, neighbours, quality, secrets, toxicity,
 )
+from cardpulse.session import materialize
 from cardpulse.sources.tables import table_path
 
 
@@ -82,10 +83,10 @@ def cleaned_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How good each document is, learned from three quarters of the labels."""
-    docs = _table(spark, root, "documents")
+    described = materialize(quality.describe(_table(spark, root, "documents")))
     marks = _table(spark, root, "labels").where(_fold(4) != 2).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    model = quality.fit(docs.select("doc_id", "text").join(marks, "doc_id"))
-    return quality.score(docs, model).select(
+    model = quality.fit(described.join(marks, "doc_id"))
+    return quality.score(described, model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
