@@ -172,7 +172,10 @@ def character_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return np.log(table / table.sum(1, keepdims=True))
 
 
-def word_risks(labelled: DataFrame, model: np.ndarray, most_rows: int = 40_000, prior: float = 10.0) -> dict[str, float]:
+MOST_LABELLED = 40_000  # documents that the word risks are learned from
+
+
+def word_risks(labelled: DataFrame, model: np.ndarray, most_rows: int = MOST_LABELLED, prior: float = 10.0) -> dict[str, float]:
     """For each telling word, the share of toxic documents among those with it.
 
     ``labelled`` has ``id, text, toxic``. At most about ``most_rows`` rows are
@@ -259,10 +262,17 @@ def score(docs: DataFrame, model: np.ndarray, risks: dict[str, float], id_column
     return rows.mapInArrow(scored, "doc_id long, score double")
 
 
-def fitted(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str, float]]:
+def fitted(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELLED) -> tuple[np.ndarray, dict[str, float]]:
     """The character model of ``docs`` and the word risks from ``labels``
-    (``doc_id, toxic``)."""
+    (``doc_id, toxic``).
+
+    At most about ``most_labels`` labelled ids are used, drawn by a hash before
+    any text is read. So few can be sent to every task, and no text is moved.
+    """
     model = character_model(docs)
-    marks = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select(F.col("doc_id").alias("id"), "text").join(marks.withColumnRenamed("doc_id", "id"), "id")
-    return model, word_risks(labelled, model)
+    marks = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic is not null")
+    total = marks.count()
+    if total > most_labels:
+        marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (most_labels << 20) // total)
+    marks = F.broadcast(marks.withColumnRenamed("doc_id", "id"))
+    return model, word_risks(docs.select(F.col("doc_id").alias("id"), "text").join(marks, "id"), model)
