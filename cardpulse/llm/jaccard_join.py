@@ -37,6 +37,8 @@ from cardpulse.session import materialize
 
 MOST_FREQUENT = 1 << 21  # frequent shingles that are sent to every task: 16 MB
 BUCKET_BYTES = 1 << 23
+# the order of a crowd's sets: first those with the fewest shingles that are not frequent
+CENTRAL = "struct(size_a - most_a as own, size_a, a)"
 
 
 class Threshold:
@@ -240,13 +242,22 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.where(~F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False))).select("a", "b")
 
 
+def _able(crowds: DataFrame, percent: int) -> DataFrame:
+    """The crowds without members that share too little with them to be similar
+    to any set of the crowd, even to its smallest one."""
+    least = crowds.groupBy("signature").agg(F.min("size_a").alias("least"), F.count("*").alias("n")).where("n > 1")
+    partner = F.greatest("least", F.ceil(F.lit(percent) * F.col("size_a") / F.lit(100)))
+    able = F.lit(100 + percent) * F.col("most_a") >= F.lit(percent) * (F.col("size_a") + partner)
+    return crowds.join(least.drop("n"), "signature").where(able).drop("least")
+
+
 def _crowded_pairs(crowds: DataFrame, groups: DataFrame) -> DataFrame:
-    """In every crowd, its members outside the group of its smallest member,
-    each with all members of other groups."""
+    """In every crowd, its members outside the group of its most central
+    member, each with all members of other groups."""
     own = groups.select(F.col("node").alias("a"), "root")
     members = materialize(crowds.join(own, "a", "left").select("signature", "a", F.coalesce("root", "a").alias("root"), "size_a", "most_a"))
     head = members.groupBy("signature").agg(
-        F.min_by("root", F.struct("size_a", "a")).alias("head"), F.min("root").alias("r1"), F.max("root").alias("r2")
+        F.min_by("root", F.expr(CENTRAL)).alias("head"), F.min("root").alias("r1"), F.max("root").alias("r2")
     )
     head = head.where("r1 <> r2").select("signature", "head")
     split = members.join(head, "signature")
@@ -322,9 +333,10 @@ def similar_groups(
         nodes.where("combined is not null")
         .select(F.explode("combined").alias("signature"), F.col("node").alias("a"), F.col("n_shingles").cast("int"), "common")
     ).distinct())
+    crowds = materialize(_able(crowds, percent))
 
-    # the smallest set of a crowd has the least of its own, so most are close to it
-    heads = crowds.groupBy("signature").agg(F.min(F.struct("size_a", "a")).alias("head"), F.count("*").alias("n")).where("n > 1")
+    # the set of a crowd with the fewest shingles of its own is the likeliest original of the others
+    heads = crowds.groupBy("signature").agg(F.min(F.expr(CENTRAL)).alias("head"), F.count("*").alias("n")).where("n > 1")
     first = pairs.groupBy("b").agg(F.max_by("a", "shared").alias("a")).select("a", "b").union(
         crowds.join(heads.select("signature", "head"), "signature").where("a <> head.a")
         .groupBy(F.col("a").alias("b")).agg(F.min("head").alias("head")).select("head.a", "b")
