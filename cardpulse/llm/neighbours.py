@@ -2,8 +2,10 @@
 
 A bounded sample is halved until the parts are small; their means are the
 centroids of the lists. They are few enough to compare each vector with all of
-them. Vectors near a boundary go to several lists, and a query reads the lists
-whose distance is within a ratio of the nearest one.
+them. Vectors near a boundary go to several lists. A query needs the nearest
+lists that surely hold enough vectors, and reads all lists whose distance is
+within a ratio of the last of these: in a tight cluster the nearest list alone
+would leave out most neighbours.
 Equal vectors are searched once, so copies add no work.
 """
 
@@ -102,26 +104,36 @@ def nearest(
     probes = max(probes, int(3 * len(index.centroids) ** 0.5))
     sent = vectors.sparkSession.sparkContext.broadcast(index)
 
-    def listed(width: int, ratio: float, query: bool):
+    def listed(width: int, ratio: float, held: np.ndarray | None = None):
+        """The lists that vectors belong to, or that queries read, if ``held``
+        has the size of each list."""
+
         def lists(batches):
-            index = sent.value
+            index, query = sent.value, held is not None
             for batch in batches:
                 for i in range(0, batch.num_rows, 128):
                     part = batch.slice(i, 128)
                     x = np.array(part.column("v").to_pylist())
                     raised = np.c_[x / np.linalg.norm(x, axis=1)[:, None], np.zeros(len(x))] if query else index.raised(x, index.norm)
-                    found, distance = index.search(raised, width)
-                    row, at = np.nonzero(distance <= ratio**2 * distance[:, :1] + 1e-12)
+                    found, distance = index.search(raised, len(index.centroids) if query else width)
+                    last = np.zeros(len(x), np.int64)
+                    if query:  # a vector is in up to ``copies`` lists
+                        last = np.minimum((np.cumsum(held[found], 1) < copies * (k + 1)).sum(1), found.shape[1] - 1)
+                    near = distance <= ratio**2 * distance[np.arange(len(x)), last][:, None] + 1e-12
+                    row, at = np.nonzero(near & (np.arange(found.shape[1]) < np.maximum(width, last + 1)[:, None]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found[row, at], pa.int32()), part.column("key").take(pa.array(row)), part.column("v").take(pa.array(row))], ["list", "key", "v"]
                     )
         return lists
 
     entry = "list int, key long, v array<double>"
-    postings = materialize(distinct.select("key", "v").mapInArrow(listed(copies, boundary, False), entry))
+    postings = materialize(distinct.select("key", "v").mapInArrow(listed(copies, boundary), entry))
+    held = np.zeros(len(index.centroids), np.int64)
+    for row in postings.groupBy("list").count().collect():  # a row for each centroid at most
+        held[row["list"]] = row["count"]
     blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     postings = postings.join(blocks, "list").withColumn("block", F.pmod("key", F.col("blocks")).cast("int"))
-    queries = distinct.join(asked.select("key").distinct(), "key", "left_semi").select("key", "v").mapInArrow(listed(probes, reach, True), entry)
+    queries = distinct.join(asked.select("key").distinct(), "key", "left_semi").select("key", "v").mapInArrow(listed(probes, reach, held), entry)
     queries = queries.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     queries, postings = materialize(queries.drop("blocks")), postings.drop("blocks")
 

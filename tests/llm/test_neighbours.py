@@ -41,6 +41,18 @@ def test_recall_holds_as_evenly_spread_vectors_grow_in_number(spark, n):
     assert recall(nearest(table, every=every).collect(), brute(list(enumerate(x)), every=every)) >= 0.9
 
 
+@pytest.mark.parametrize("n, clusters", [(600, 60), (2_000, 200), (20_000, 2_000)])
+def test_tight_clusters_have_all_neighbours(spark, n, clusters):
+    """Each cluster is smaller than the number of neighbours asked for."""
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=(clusters, 16))[rng.integers(clusters, size=n)] + 0.01 * rng.normal(size=(n, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found, expected = nearest(table).collect(), brute(list(enumerate(x)))
+    assert len(found) == 20 * len(expected)
+    assert recall(found, expected) >= 0.9
+
+
 def test_copies_and_odd_rows(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=4).tolist()) for i in range(60)] + [(i, [1.0, 2.0, 0.0, 0.5]) for i in range(60, 200)]
