@@ -65,9 +65,9 @@ def travel_alerts(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     position is kept as state without expiry."""
     v = valid.select(
         "partition", "offset", "card_id", "city", "lat", "lon",
-        F.unix_millis("event_ts").alias("event_ms"), "timestamp",
+        F.unix_millis("event_ts").alias("event_ms"), "timestamp", ST.shard(),
     )
-    track = v.groupBy("card_id").applyInPandasWithState(
+    track = v.groupBy("shard").applyInPandasWithState(
         ST.travel_positions, ST.TRAVEL_OUT, ST.TRAVEL_STATE, "append", GroupStateTimeout.NoTimeout
     )
     prev = F.when(F.col("prev_ms").isNotNull(), F.struct(
@@ -85,8 +85,8 @@ def amount_alert_stream(source: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 def amount_alerts(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Large-amount alerts as valid payments arrive; each card's count and
     exact sum are kept as state without expiry."""
-    v = valid.select(*ST.AMOUNT_IN)
-    hist = v.groupBy("card_id").applyInPandasWithState(
+    v = valid.select(*ST.AMOUNT_IN, ST.shard())
+    hist = v.groupBy("shard").applyInPandasWithState(
         ST.amount_history, ST.AMOUNT_OUT, ST.AMOUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )
     hist = hist.withColumn("prior_mean", F.when(F.col("prior_count") > 0, F.col("prior_sum") / F.col("prior_count")))

@@ -134,6 +134,29 @@ def test_streams_equal_batch_across_restarts(spark, pieces):
         shutil.rmtree(work)
 
 
+@pytest.mark.parametrize("rule, alerts, expected", [
+    ("amount", J.amount_alerts, AM.big_ticket_alerts), ("travel", J.travel_alerts, T.impossible_travel_alerts),
+])
+def test_state_of_many_cards(spark, tmp_path, rule, alerts, expected):
+    """Cards keep their own history across restarts, while the number of calls
+    follows the shards and not the cards. The payments are made up."""
+    recs = []
+    for i in range(7):
+        for card in range(1500):
+            far, ms = i == 5 and card % 3 == 0, T0_MS + i * 60_000
+            recs.append((f"card-{card}", tx(f"card-{card}", f"tx-{i}", 900.0 + card if far else 10.0 + card % 7, NEW_YORK if far else PARIS, ms), ms))
+    df = envelopes(spark, recs)
+    for part in ("offset < 4000", "offset >= 4000"):
+        append_records(df.where(part), f"{tmp_path}/in")
+        valid = V.valid_transactions(V.checked_messages(file_envelopes(spark, f"{tmp_path}/in/*")))
+        query = alerts(valid).writeStream.format("parquet").option("path", f"{tmp_path}/out").option(
+            "checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1024
+    found = sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out").collect()))
+    assert len(found) >= 500 and found == sorted(map(tuple, expected(V.valid_transactions(V.checked_messages(df))).collect()))
+
+
 def test_top_k_matches_a_full_sort(spark):
     from cardpulse.operators.scan import top_k
 
