@@ -10,6 +10,12 @@ it needs to tell them apart. No region is ever paired with itself.
 Candidates whose sketches are too different go. The others are confirmed on
 the whole sets: first the few best ones of each set, then only those that are
 not linked by then.
+
+In a crowd of copies of one text, whose edits all differ, a set may be linked
+with the original alone, and that is rarely next to it. So sets that agree in
+one of ``BANDS`` parts of their hashes meet once more, if they are in different
+groups by then: each with the most linked set among them, and those that stay
+outside its group with all others.
 """
 
 from __future__ import annotations
@@ -32,6 +38,7 @@ BEST = 3  # candidates of a set that are confirmed before all others
 # The share of equal sketch bytes may fall this much below the similarity: three
 # and a half standard deviations for a similarity of 0.8.
 SLACK = 0.125
+BANDS = 20  # parts of the trees' hashes; sets at a similarity of 0.8 agree in one with 99.997 percent
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
 
@@ -118,6 +125,57 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     return materialize(near.groupBy("a", "b").agg(F.first("alike").alias("alike")))
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and sketches allow them to be similar."""
+
+    def run(batches):
+        for batch in batches:
+            equal = (_fixed(batch.column("x"), np.uint8, HASHES) == _fixed(batch.column("y"), np.uint8, HASHES)).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(equal >= (percent / 100 - SLACK) * HASHES))
+
+    x = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("x"))
+    y = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("y"))
+    sized = pairs.join(x, "a").join(y, "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return sized.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+
+
+def _rooted(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the root of each node's group; a node without links is its own."""
+    return rows.join(groups.select("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends are not in one group yet."""
+    of_a = groups.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
+    of_b = groups.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
+    joined = pairs.select("a", "b").join(of_a, "a", "left").join(of_b, "b", "left")
+    return joined.where(~F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False))).select("a", "b")
+
+
+def _crowded(sets: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets of different groups that agree in a band: band, node and the most
+    linked set of the band, its ``hub``."""
+    width = 4 * TREES * DEPTH // BANDS
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    rows = _rooted(sets.select("node", "labels"), groups).join(degrees, "node", "left").select(
+        "node", "root", F.coalesce("degree", F.lit(0)).alias("degree"), "labels", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("i")
+    ).select("node", "root", "degree", F.xxhash64("i", F.expr(f"substring(labels, i * {width} + 1, {width})")).alias("band"))
+    hubs = rows.groupBy("band").agg(
+        F.min("root").alias("r1"), F.max("root").alias("r2"), F.max(F.struct("degree", "node")).alias("hub")
+    ).where("r1 <> r2").select("band", F.col("hub.node").alias("hub"))
+    return materialize(rows.select("band", "node").join(hubs, "band"))
+
+
+def _outside(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """In every band, the sets outside its hub's group, each with all sets of
+    other groups."""
+    heads = _rooted(crowds.select("band", F.col("hub").alias("node")).distinct(), groups).select("band", F.col("root").alias("head"))
+    members = materialize(_rooted(crowds.select("band", "node"), groups).join(heads, "band"))
+    others = members.where("root <> head").select("band", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    met = members.join(others, "band").where("root <> other_root and (root = head or node < other)")
+    return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     pairs = materialize(pairs.select("a", "b"))
@@ -155,9 +213,9 @@ def near_copies(
     its set), ``component_id`` (the smallest id that links reach, its own
     included) and ``kept``, true for that smallest one. Every link is
     confirmed. A pair at the threshold is found with a probability of more than
-    99.9 percent, unless it lies in a crowd of sets that are nearly as close to
-    both; there a set with only a few links can be missed. A-Z count as a-z. A text of fewer words than a shingle is one shingle of all its words;
-    null and empty texts have none and are linked with nothing. Rows with a
+    99.9 percent, also in a crowd of sets that are nearly as close to both. A-Z
+    count as a-z. A text of fewer words than a shingle is one shingle of all its
+    words; null and empty texts have none and are linked with nothing. Rows with a
     null id take part, and are kept if nothing with an id is linked to them.
     Repeated rows are copies like any others, further columns are ignored, and
     an empty table gives an empty result.
@@ -171,13 +229,18 @@ def near_copies(
     first = ends.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= BEST).select("a", "b").distinct()
     links = _confirmed(first, texts, nodes, words, percent)
     groups = components(links)
-    apart = (
-        pairs.join(groups.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left")
-        .join(groups.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b", "left")
-        .where(~F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False)))
-    )
-    rest = apart.join(first, ["a", "b"], "left_anti")
-    groups = components(links.union(_confirmed(rest, texts, nodes, words, percent)))
+    rest = _apart(pairs, groups).join(first, ["a", "b"], "left_anti")
+    links = materialize(links.union(_confirmed(rest, texts, nodes, words, percent)))
+    groups = components(links)
+
+    sets = materialize(described.where("labels is not null").dropDuplicates(["node"]).select("node", "n", "labels", "sketch"))
+    tried, crowds = pairs.select("a", "b"), _crowded(sets, links, groups)
+    central = crowds.where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    central = materialize(_alike(_apart(central, groups).join(tried, ["a", "b"], "left_anti"), sets, percent))
+    links = materialize(links.union(_confirmed(central, texts, nodes, words, percent)))
+    groups = components(links)
+    others = _outside(crowds, groups).join(tried.union(central), ["a", "b"], "left_anti")
+    groups = components(links.union(_confirmed(_alike(others, sets, percent), texts, nodes, words, percent)))
 
     linked = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = linked.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))

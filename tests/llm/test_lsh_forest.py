@@ -48,6 +48,22 @@ def test_equals_all_pairs(spark):
     assert sorted(tuple(r) for r in found) == by_all_pairs([(i * 3, t) for i, t in enumerate(texts)])
 
 
+def test_copies_linked_with_their_original_alone(spark):
+    """Edits that all differ leave the copies too far from each other."""
+    draw = random.Random(5)
+    original = [f"w{i}" for i in range(200)]
+
+    def edited_apart(n):
+        words = list(original)
+        for i in draw.sample(range(0, 200, 4), n):
+            words[i] = f"new{draw.randrange(10**9)}"
+        return " ".join(words)
+
+    texts = [edited_apart(10) for _ in range(1200)] + [" ".join(original)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert lsh_forest.near_copies(docs).where("component_id = 0").count() == len(texts)
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     rows = [(None, "a b c d"), (None, "x y z"), (5, "a b c d"), (5, "a b c d"), (7, "q"), (7, "other words here")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
