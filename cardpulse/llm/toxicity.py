@@ -9,6 +9,7 @@ then scored by how often each one occurs in toxic and in clean documents.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -41,6 +42,7 @@ SEPARATORS = regex.compile(_SEPARATOR)
 PLAIN = regex.compile(r"\p{L}+")
 DOUBLED = regex.compile(r"(.)\1+")
 EDGE = regex.compile(r"^[^\p{L}\d@$]+|[^\p{L}\d]+$")
+TRIPLE = re.compile(r"(.)\1\1")  # all that can be suspect in a token of letters alone
 SUSPECT = regex.compile(r"(\p{L})\1\1|[a-z][^\p{L}\s]+[a-z]|^[\d@$]+[a-z]{2}|[a-z]{2}[\d]+$")
 
 
@@ -126,27 +128,41 @@ def _spaced(tokens: list[str], single: dict[str, int]) -> bool:
     return False
 
 
-def restored_words(texts: list[str | None], channel: Channel) -> list[list[str]]:
-    """The words of each text in lower case, disguised ones restored. Each
-    distinct token is read once."""
+def _tokens(texts: list[str | None]) -> list[list[str]]:
+    """The tokens of each text in lower case, single characters in a row as one."""
     lowered = [(text or "").lower() for text in texts]
     found = [text.split() for text in lowered]
-    single = {token: len(SEPARATORS.sub("", token)) for token in set().union(*found) if SINGLE.match(token)}
-    found = [TOKEN.findall(text) if _spaced(tokens, single) else tokens for text, tokens in zip(lowered, found)]
+    # of several letters and nothing else, none is a single character
+    short = [token for token in set().union(*found) if len(token) == 1 or not token.isalpha()]
+    single = {token: len(SEPARATORS.sub("", token)) for token in short if SINGLE.match(token)}
+    return [TOKEN.findall(text) if _spaced(tokens, single) else tokens for text, tokens in zip(lowered, found)]
+
+
+def _readings(tokens: set[str], channel: Channel) -> dict[str, list[str]]:
+    """The words of each token, disguised ones restored."""
     read: dict[str, list[str]] = {}
     suspects: dict[str, list[tuple[list[str], int]]] = {}
-    for token in set().union(*found):
+    for token in tokens:
         words = read[token] = []
         for part in [token] if token.isalpha() else TOKEN.findall(token):
-            core = part if part.isalpha() else EDGE.sub("", part)
-            if SUSPECT.search(core) or " " in core:
+            plain = part.isalpha()
+            core = part if plain else EDGE.sub("", part)
+            if TRIPLE.search(core) if plain else SUSPECT.search(core) or " " in core:
                 suspects.setdefault(core, []).append((words, len(words)))
                 words.append(core)
             else:
-                words += [part] if part.isalpha() else PLAIN.findall(core)
+                words += [part] if plain else PLAIN.findall(core)
     for places, word in zip(suspects.values(), channel.restore(list(suspects))):
         for words, i in places:
             words[i] = word
+    return read
+
+
+def restored_words(texts: list[str | None], channel: Channel) -> list[list[str]]:
+    """The words of each text in lower case, disguised ones restored. Each
+    distinct token is read once."""
+    found = _tokens(texts)
+    read = _readings(set().union(*found), channel)
     return [list(chain.from_iterable(map(read.__getitem__, tokens))) for tokens in found]
 
 
@@ -224,10 +240,26 @@ def word_risks(labelled: DataFrame, model: np.ndarray, most_rows: int = MOST_LAB
     return risks
 
 
-def _worst(texts: list[str | None], channel: Channel, risks: dict[str, float]) -> pa.Array:
-    """The largest risk among the restored words of each text."""
-    found = restored_words(texts, channel)
-    return pa.array([max((risks.get(w, 0.0) for w in set(words)), default=0.0) for words in found], pa.float64())
+class Scorer:
+    """The largest risk among the restored words of each text. Tokens met
+    before are not read again, up to ``MOST_KEPT`` of them."""
+
+    MOST_KEPT = 1 << 18
+
+    def __init__(self, model: np.ndarray, risks: dict[str, float]):
+        self.channel, self.risks = Channel(model), risks
+        self.known: dict[str, float] = {}
+
+    def worst(self, texts: list[str | None]) -> pa.Array:
+        found = _tokens(texts)
+        new = _readings(set().union(*found) - self.known.keys(), self.channel)
+        for token, words in new.items():
+            self.known[token] = max([self.risks.get(w, 0.0) for w in words], default=0.0)
+        out = pa.array([max(map(self.known.__getitem__, tokens), default=0.0) for tokens in found], pa.float64())
+        if len(self.known) > self.MOST_KEPT:
+            for token in new:
+                del self.known[token]
+        return out
 
 
 def without_toxic(docs: DataFrame, model: np.ndarray, risks: dict[str, float], least: float = 0.5) -> DataFrame:
@@ -235,10 +267,9 @@ def without_toxic(docs: DataFrame, model: np.ndarray, risks: dict[str, float], l
     sent = docs.sparkSession.sparkContext.broadcast((model, risks))
 
     def kept(batches):
-        model, risks = sent.value
-        channel = Channel(model)
+        scorer = Scorer(*sent.value)
         for batch in slices(batches, "text"):
-            yield batch.filter(pa.compute.less(_worst(batch.column("text").to_pylist(), channel, risks), least))
+            yield batch.filter(pa.compute.less(scorer.worst(batch.column("text").to_pylist()), least))
 
     return docs.mapInArrow(kept, docs.schema)
 
@@ -252,10 +283,9 @@ def score(docs: DataFrame, model: np.ndarray, risks: dict[str, float], id_column
     sent = docs.sparkSession.sparkContext.broadcast((model, risks))
 
     def scored(batches):
-        model, risks = sent.value
-        channel = Channel(model)
+        scorer = Scorer(*sent.value)
         for batch in slices(batches, "text"):
-            worst = _worst(batch.column("text").to_pylist(), channel, risks)
+            worst = scorer.worst(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), worst], ["doc_id", "score"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))

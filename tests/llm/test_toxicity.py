@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from cardpulse.llm import toxicity
 
 WORDS = "river stone garden window paper silver morning letter bridge candle".split()
@@ -37,3 +39,17 @@ def test_spaced_words(spark):
     docs = spark.createDataFrame([(" ".join(WORDS + ["idiot"]),)], "text string")
     channel = toxicity.Channel(toxicity.character_model(docs))
     assert toxicity.restored_words(["i d i o t", None, "plain words"], channel) == [["idiot"], [], ["plain", "words"]]
+
+
+def test_tokens_are_read_once(monkeypatch):
+    read = []
+    restore = toxicity.Channel.restore
+    monkeypatch.setattr(toxicity.Channel, "restore", lambda self, words: read.extend(words) or restore(self, words))
+    scorer = toxicity.Scorer(np.zeros((27, 27)), {"badword": 0.9, "plain": 0.3})
+    # made-up disguised words
+    texts = ["some b4dword here", "plain text", None, "", "B4dword plain"]
+    assert scorer.worst(texts).to_pylist() == scorer.worst(texts).to_pylist() == [0.9, 0.3, 0.0, 0.0, 0.9]
+    assert read == ["b4dword"]
+    scorer.MOST_KEPT = 0
+    assert scorer.worst(["new plain", "b4dword"]).to_pylist() == [0.3, 0.9]
+    assert "new" not in scorer.known
