@@ -41,15 +41,14 @@ def file_envelopes(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def append_records(records: DataFrame, folder: str) -> None:
-    """Add records to a topic that is kept as files. Many tasks write ranges
-    of offsets, and the whole append appears at once under its own name, so a
-    stream over ``folder/*`` that takes all files it finds never reads a
-    partition's records out of order."""
+    """Add records to a topic that is kept as files. Every task writes the
+    records it reads, and the whole append appears at once under its own name,
+    so a stream over ``folder/*`` that takes all files it finds never gets a
+    partition's later records in an earlier batch."""
     spark = records.sparkSession
     name = uuid.uuid4().hex
     pending = f"{folder}/.{name}"
-    order = ["partition", "offset"]
-    records.select(*ENVELOPE_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(pending)
+    records.select(*ENVELOPE_COLUMNS).write.parquet(pending)
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(pending).getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.rename(path(pending), path(f"{folder}/{name}")):

@@ -134,6 +134,20 @@ def test_streams_equal_batch_across_restarts(spark, pieces):
         shutil.rmtree(work)
 
 
+def test_append_reads_its_records_once(spark, tmp_path):
+    df, read = _stream_case(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    append_records(df.mapInPandas(counted, df.schema), f"{tmp_path}/in")
+    stored = spark.read.parquet(f"{tmp_path}/in/*")
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, df.select(stored.columns).collect()), key=repr)
+    assert read.value == df.count()
+
+
 @pytest.mark.parametrize("rule, alerts, expected", [
     ("amount", J.amount_alerts, AM.big_ticket_alerts), ("travel", J.travel_alerts, T.impossible_travel_alerts),
 ])
