@@ -14,8 +14,9 @@ not linked by then.
 In a crowd of copies of one text, whose edits all differ, a set may be linked
 with the original alone, and that is rarely next to it. So sets that agree in
 one of ``BANDS`` parts of their hashes meet once more, if they are in different
-groups by then: each with the most linked set among them, and those that stay
-outside its group with all others.
+groups by then: each with the most linked set among them, their hub. A set that
+stays outside the hub's group can only be linked with one that differs from the
+hub in the same shingles, so it meets those it shares rare differences with.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ BEST = 3  # candidates of a set that are confirmed before all others
 # and a half standard deviations for a similarity of 0.8.
 SLACK = 0.125
 BANDS = 20  # parts of the trees' hashes; sets at a similarity of 0.8 agree in one with 99.997 percent
+ORDERED = 256  # sets of a crowd whose shingles are counted, to put rare ones first
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
 
@@ -166,19 +168,9 @@ def _crowded(sets: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(rows.select("band", "node").join(hubs, "band"))
 
 
-def _outside(crowds: DataFrame, groups: DataFrame) -> DataFrame:
-    """In every band, the sets outside its hub's group, each with all sets of
-    other groups."""
-    heads = _rooted(crowds.select("band", F.col("hub").alias("node")).distinct(), groups).select("band", F.col("root").alias("head"))
-    members = materialize(_rooted(crowds.select("band", "node"), groups).join(heads, "band"))
-    others = members.where("root <> head").select("band", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    met = members.join(others, "band").where("root <> other_root and (root = head or node < other)")
-    return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    pairs = materialize(pairs.select("a", "b"))
+def _side_by_side(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``pairs`` with the texts ``x`` and ``y`` of their sets ``a`` and ``b``."""
+    pairs = materialize(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     where = nodes.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id")).select("node", F.coalesce("id", F.lit(-1)).alias("at"))
     # an id that is null or repeated has several texts, of which one has the set
@@ -190,18 +182,113 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int,
             same = [len(x) > 0 and _key(x) == node for node, x in zip(batch.column("node").to_pylist(), sets)]
             yield batch.filter(pa.array(same, pa.bool_()))
 
+    members = materialize(found.mapInArrow(own, "node long, text binary").dropDuplicates(["node"]))
+    x = members.select(F.col("node").alias("a"), F.col("text").alias("x"))
+    y = members.select(F.col("node").alias("b"), F.col("text").alias("y"))
+    return pairs.join(x, "a").join(y, "b")
+
+
+def _sets_of(batches, words: int):
+    """Batches of pairs, each with the sets of its texts ``x`` and ``y``."""
+    for batch in slices(slices(batches, "x"), "y"):
+        yield batch, zip(*[shingle_sets(words_of(batch.column(c)), words) for c in ("x", "y")])
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
+
     def similar(batches):
-        for batch in slices(slices(batches, "x"), "y"):
+        for batch, sets in _sets_of(batches, words):
             keep = []
-            for x, y in zip(*[shingle_sets(words_of(batch.column(c)), words) for c in ("x", "y")]):
+            for x, y in sets:
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    members = materialize(found.mapInArrow(own, "node long, text binary").dropDuplicates(["node"]))
-    x = members.select(F.col("node").alias("a"), F.col("text").alias("x"))
-    y = members.select(F.col("node").alias("b"), F.col("text").alias("y"))
-    return materialize(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
+    both = _side_by_side(pairs.select("a", "b"), texts, nodes, words)
+    return materialize(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
+
+
+def _differing(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each set ``a`` of a crowd and its hub ``b`` the shingles that only
+    one of them has, and how many of these to index and how many to look up,
+    whatever order all sets of the hub put them in.
+
+    Two sets of n and m shingles are linked when at most r * (n + m) are in one
+    of them alone. So they share all their differences from the hub but for
+    that many. If one is not linked with the hub, they even share more than
+    half of those of the other one, but for r times what this has more than the
+    hub. Twice what two sets must share is the sum of what they ``owe``, here
+    in units of 1 / (100 + percent).
+    """
+    less, more = 100 - percent, 100 + percent
+
+    def run(batches):
+        for batch, sets in _sets_of(batches, words):
+            found, indexed, sought, owe = [], [], [], []
+            for x, hub in sets:
+                found.append(np.setxor1d(x, hub, assume_unique=True).astype(np.int64))
+                n = len(found[-1])
+                shared = n - less * (len(x) + 100 * len(x) // percent) // more
+                half = (more * n - less * (len(x) - len(hub))) // (2 * more) + 1
+                indexed.append(n + 1 - max(1, half, shared))
+                sought.append(n + 1 - max(1, shared))
+                owe.append(more * n - less * len(x))
+            yield pa.RecordBatch.from_pydict({
+                "node": batch.column("a"), "hub": batch.column("b"), "root": batch.column("root"), "outside": batch.column("outside"),
+                "shingles": pa.array(found, pa.list_(pa.int64())), "indexed": pa.array(indexed, pa.int32()), "sought": pa.array(sought, pa.int32()),
+                "owe": pa.array(owe, pa.int64()),
+            })
+
+    both = _side_by_side(pairs, texts, nodes, words).select("a", "b", "root", "outside", "x", "y")
+    return materialize(both.mapInArrow(
+        run, "node long, hub long, root long, outside boolean, shingles array<long>, indexed int, sought int, owe long"
+    ))
+
+
+def _rare_first(batches):
+    """The first shingles of each set's differences: those that are not among
+    the frequent ones of its hub, then these, the most frequent one last."""
+    for batch in batches:
+        found = []
+        for shingles, often in zip(batch.column("shingles"), batch.column("often")):
+            x, often = shingles.values.to_numpy(), often.values.to_numpy() if often.is_valid else np.empty(0, np.int64)
+            rank = np.zeros(len(x), np.int64)
+            _, at, place = np.intersect1d(x, often, assume_unique=True, return_indices=True)
+            rank[at] = place + 1
+            found.append(x[np.lexsort((x, rank))])
+        first = {c: [x[:n] for x, n in zip(found, batch.column(c).to_pylist())] for c in ("indexed", "sought")}
+        yield pa.RecordBatch.from_pydict(
+            {c: batch.column(c) for c in ("node", "hub", "root", "outside", "owe")} | {"n": pa.array([len(x) for x in found], pa.int32())} | {c: pa.array(x, pa.list_(pa.int64())) for c, x in first.items()}
+        )
+
+
+def _outside(crowds: DataFrame, groups: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The sets outside their hub's group, each with the sets of other groups
+    that may be linked with it, as they share rare differences from the hub."""
+    heads = _rooted(crowds.select(F.col("hub").alias("node")).distinct(), groups).select(F.col("node").alias("hub"), F.col("root").alias("head"))
+    members = materialize(_rooted(crowds.select("hub", "node").distinct(), groups).join(heads, "hub").where("node <> hub"))
+    members = members.join(members.where("root <> head").select("hub").distinct(), "hub", "left_semi")
+    pairs = members.select(F.col("node").alias("a"), F.col("hub").alias("b"), "root", (F.col("root") != F.col("head")).alias("outside"))
+    found = _differing(pairs, texts, nodes, words, percent)
+
+    # any order finds all pairs; about ORDERED sets of a crowd tell which shingles are frequent in it
+    every = found.groupBy("hub").agg(F.ceil(F.count("*") / F.lit(ORDERED)).alias("every"))
+    some = found.join(every, "hub").where(F.pmod(F.xxhash64("node"), "every") == 0)
+    often = some.select("hub", F.explode("shingles").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    often = often.groupBy("hub").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("often")).select("hub", "often.shingle")
+    first = materialize(found.join(often.withColumnRenamed("shingle", "often"), "hub", "left").select(
+        "node", "hub", "root", "outside", "owe", "shingles", "indexed", "sought", "often"
+    ).mapInArrow(_rare_first, "node long, hub long, root long, outside boolean, owe long, n int, indexed array<long>, sought array<long>"))
+
+    members = first.select("hub", "node", "root", "owe", "n", F.posexplode("indexed").alias("at", "shingle"))
+    others = first.where("outside").select("hub", "node", "root", "owe", "n", F.posexplode("sought").alias("at", "shingle"))
+    others = others.select("hub", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "owe", "n", "at")])
+    # from the first shingle that two sets share, both must have enough left
+    left = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    enough = 2 * (100 + percent) * left >= F.col("owe") + F.col("other_owe")
+    met = members.join(others, ["hub", "shingle"]).where(enough & (F.col("root") != F.col("other_root")))
+    return met.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def near_copies(
@@ -239,7 +326,7 @@ def near_copies(
     central = materialize(_alike(_apart(central, groups).join(tried, ["a", "b"], "left_anti"), sets, percent))
     links = materialize(links.union(_confirmed(central, texts, nodes, words, percent)))
     groups = components(links)
-    others = _outside(crowds, groups).join(tried.union(central), ["a", "b"], "left_anti")
+    others = _outside(crowds, groups, texts, nodes, words, percent).join(tried.union(central), ["a", "b"], "left_anti")
     groups = components(links.union(_confirmed(_alike(others, sets, percent), texts, nodes, words, percent)))
 
     linked = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))

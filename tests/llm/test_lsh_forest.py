@@ -64,6 +64,31 @@ def test_copies_linked_with_their_original_alone(spark):
     assert lsh_forest.near_copies(docs).where("component_id = 0").count() == len(texts)
 
 
+def test_few_pairs_are_compared_in_a_crowd(spark, monkeypatch):
+    """Most texts are linked with the original. Others have more edits and are
+    linked with nothing, or with a text that has many of the same edits."""
+    draw = random.Random(3)
+    original = [f"w{i}" for i in range(200)]
+
+    def edited_at(places, words=original):
+        return [f"new{draw.randrange(10**9)}" if i in places else w for i, w in enumerate(words)]
+
+    rows = [original] + [edited_at(draw.sample(range(0, 200, 4), 9)) for _ in range(500)]
+    rows += [edited_at(draw.sample(range(0, 200, 4), 14)) for _ in range(100)]
+    rows += [edited_at(draw.sample(range(2, 200, 4), 7), words) for words in rows[1:21]]
+    compared, alike = [], lsh_forest._alike
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return alike(pairs, sets, percent)
+
+    monkeypatch.setattr(lsh_forest, "_alike", counted)
+    texts = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    found = lsh_forest.near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == by_all_pairs(texts)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     rows = [(None, "a b c d"), (None, "x y z"), (5, "a b c d"), (5, "a b c d"), (7, "q"), (7, "other words here")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
