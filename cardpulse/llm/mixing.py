@@ -4,7 +4,8 @@ Documents are counted by source and exact length. A source's target is met by
 whole passes over it and a part of one more; for that part a proportional
 share of every length is taken, and a bounded knapsack over the documents left
 fills the rest of the budget. Which documents of a length are taken is drawn
-by a seeded hash.
+by a seeded hash, their ticket: those up to a last one are taken. Only tickets
+are sorted; the documents themselves stay where they are read.
 """
 
 from __future__ import annotations
@@ -79,6 +80,22 @@ def fit(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     return taken
 
 
+def _last_tickets(tickets: DataFrame, counted: DataFrame, plan: DataFrame, group: list[str]) -> DataFrame:
+    """For each source and length the last ticket taken, in order of bucket and
+    ticket, how many rows are ``equal`` in it and how many of these are ``taken``."""
+    before = F.sum("n").over(Window.partitionBy(*group).orderBy("bucket")) - F.col("n")
+    bucket = counted.withColumn("before", before).join(plan, group).where("before < chosen and chosen <= before + n")
+    bucket = bucket.select(*group, "bucket", (F.col("chosen") - F.col("before")).alias("quota"))
+    equal = tickets.join(bucket, [*group, "bucket"]).groupBy(*group, "bucket", "quota", "ticket").agg(F.count("*").alias("equal"))
+    ahead = F.sum("equal").over(Window.partitionBy(*group).orderBy("ticket")) - F.col("equal")
+    return materialize(
+        equal.withColumn("taken", F.col("quota") - ahead).where("taken > 0")
+        .withColumn("taken", F.least("taken", "equal")).groupBy(*group)
+        .agg(F.max(F.struct("ticket", "bucket", "equal", "taken")).alias("last"))
+        .select(*group, F.col("last.bucket").alias("last_bucket"), F.col("last.ticket").alias("last_ticket"), "last.equal", "last.taken")
+    )
+
+
 def mix(
     docs: DataFrame, keep: list[str], *, source_column: str = "source", text_column: str = "text", seed: int = 17,
     weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
@@ -101,7 +118,8 @@ def mix(
         F.xxhash64(F.lit(seed), *[c for c in keep if docs.schema[c].dataType.typeName() != "map"]).alias("ticket"),
     ).withColumn("bucket", F.pmod("ticket", F.lit(BUCKETS)))
     group = ["source", "nameless", "size"]
-    counted = materialize(sized.groupBy(*group, "bucket").agg(F.count("*").alias("n")))
+    tickets = materialize(sized.select(*group, "bucket", "ticket"))
+    counted = materialize(tickets.groupBy(*group, "bucket").agg(F.count("*").alias("n")))
     sizes = {
         None if r["nameless"] else r["source"]: r["words"]
         for r in counted.groupBy("source", "nameless").agg(F.sum(F.col("size") * F.col("n")).alias("words")).collect()
@@ -120,13 +138,13 @@ def mix(
 
     by_length = counted.where("size > 0").groupBy(*group).agg(F.sum("n").alias("documents")).join(goals, ["source", "nameless"])
     plan = by_length.groupBy("source", "nameless").applyInPandas(chosen, "source string, nameless boolean, size long, chosen long")
-    before = F.sum("n").over(Window.partitionBy(*group).orderBy("bucket")) - F.col("n")
-    quota = counted.withColumn("before", before).join(plan, group, "left").select(
-        *group, "bucket", (F.coalesce("chosen", F.lit(0)) - F.col("before")).alias("quota")
-    )
-    place = F.row_number().over(Window.partitionBy(*group, "bucket").orderBy("ticket"))
-    return (
-        sized.withColumn("place", place).join(quota, [*group, "bucket"]).join(goals, ["source", "nameless"])
-        .select("row", "size", "source_size", "target", (F.col("passes") + (F.col("place") <= F.col("quota")).cast("int")).alias("copies"))
-        .withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(0))
-    )
+    last = _last_tickets(tickets, counted, plan, group)
+    dealt = sized.join(last, group, "left").join(goals, ["source", "nameless"]).withColumn("place", F.lit(1))
+    if not last.where("taken < equal").isEmpty():  # equal rows of which only some are taken
+        torn = F.coalesce((F.col("ticket") == F.col("last_ticket")) & (F.col("taken") < F.col("equal")), F.lit(False))
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("ticket"))
+        dealt = dealt.where(~torn).union(dealt.where(torn).withColumn("place", place))
+    within = F.struct("bucket", "ticket") < F.struct("last_bucket", "last_ticket")
+    extra = within | ((F.col("ticket") == F.col("last_ticket")) & (F.col("place") <= F.col("taken")))
+    extra = F.coalesce(F.col("last_ticket").isNotNull() & extra, F.lit(False)).cast("int")
+    return dealt.select("row", "size", "source_size", "target", F.when(F.col("size") > 0, F.col("passes") + extra).otherwise(0).alias("copies"))

@@ -40,3 +40,19 @@ def test_table_with_odd_rows(spark):
         assert abs(sum(r["size"] * r["copies"] for r in of) - of[0]["target"]) <= 1
         assert max(r["copies"] for r in of) <= 2
     assert mixing.mix(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_documents_are_not_shuffled_or_sorted(spark):
+    docs = spark.range(500).selectExpr("id as doc_id", "repeat('w ', cast(1 + id % 37 as int)) as text", "'a' as source")
+    plan = mixing.mix(docs, docs.columns)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Sort" not in plan and "Window" not in plan
+
+
+def test_some_of_many_equal_rows(spark):
+    rows = [(1, "x y z", "a")] * 100 + [(2, "v w", "b")] * 100
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"]).collect()
+    assert len(mixed) == 200
+    for source in (1, 2):
+        of = [r for r in mixed if r["row"]["doc_id"] == source]
+        assert abs(sum(r["size"] * r["copies"] for r in of) - of[0]["target"]) <= 1.5
+        assert {r["copies"] for r in of} <= {0, 1, 2}
